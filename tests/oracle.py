@@ -8,18 +8,12 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["bike_trips", "bike_stations", "weather_daily", "gsod_daily", "gsod_stations",
-          "web_sessions", "taxi_trips", "sensor_messages", "employees", "video_claims",
-          "country_temps", "country_indicators"]
-
-
 def duck(sf_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        p = os.path.join(sf_dir, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for f in sorted(os.listdir(sf_dir)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(sf_dir, f)}')")
     return con.execute(sql).df()
 
 
