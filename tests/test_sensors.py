@@ -69,3 +69,18 @@ def test_latest_and_as_of(spark, sf001):
     assert (latest["window_end"] <= latest["latest"]).all()
     as_of = p.lane_speeds_as_of(spark, sf001).toPandas()
     assert (pd.to_datetime(as_of["window_end"]) <= pd.Timestamp("2024-03-05 00:00:00")).all()
+
+
+def test_replayed_batch_rewrites_same_rows(spark, sf001):
+    root = tempfile.mkdtemp(prefix="sensor-replay-")
+    parsed = os.path.join(root, "parsed")
+    msgs = spark.read.parquet(os.path.join(sf001, "sensor_messages.parquet"))
+    half = msgs.where(F.col("publish_time") < F.lit("2024-03-05 00:00:00").cast("timestamp"))
+    rest = msgs.where(F.col("publish_time") >= F.lit("2024-03-05 00:00:00").cast("timestamp"))
+    S.parse_batch(spark, half, 0, parsed)
+    S.parse_batch(spark, rest, 1, parsed)
+    n = spark.read.parquet(parsed).count()
+    S.parse_batch(spark, rest, 1, parsed)  # the same batch again, as after a failure
+    again = spark.read.parquet(parsed)
+    assert again.count() == n
+    assert again.select("message_id").distinct().count() == n

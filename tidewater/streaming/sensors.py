@@ -1,35 +1,33 @@
 """Road-sensor message streams.
 
-Stage 1 reads raw messages as a stream, keeps the first-published copy of each
-message id (redeliveries repeat the id with a later publish time), parses the CSV
-payload, and appends every kept message to a parsed table through Spark's
-exactly-once file sink; malformed lines stay in it with their raw text, flagged,
-which is the quarantine. Stage 2 streams the well-formed readings of that table
-into sliding-window averages per sensor, appended to an average-speeds table and
-stamped with their write time. Both stages checkpoint, so a restart resumes
-without losing or repeating a message or a window.
-
-Keeping the *first* copy needs an order within a key that Spark's streaming
-de-duplication does not guarantee, so it is a small stateful function per message
-id (``applyInPandasWithState``) whose state expires with the event-time watermark.
+Stage 1 reads raw messages as a stream and, per micro-batch, keeps the
+first-published copy of each message id (redeliveries repeat the id with a later
+publish time), drops ids already kept by earlier batches, parses the CSV payload
+and writes the batch into its own ``batch_id`` partition of a parsed table;
+malformed lines stay in it with their raw text, flagged, which is the quarantine.
+Stage 2 streams the well-formed readings of that table into sliding-window averages
+per sensor, appended through Spark's exactly-once file sink to an average-speeds
+table and stamped with their write time.
+
+Exactly once: a micro-batch replayed after a failure compares itself only with
+earlier batches and overwrites only its own partition, so it rewrites the same
+rows; the checkpoint records which batches are done. Keeping the *first* copy
+needs an order inside a key that Spark's streaming de-duplication does not give,
+hence the per-batch ``min_by`` plus an anti-join with recent history, which a
+publish-time bound (the redelivery horizon) keeps small.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 MESSAGE_SCHEMA = StructType([StructField("message_id", StringType()), StructField("publish_time", TimestampType()),
                              StructField("data", StringType())])
 # How long after a message's first publication a redelivery may still arrive.
-REDELIVERY_HORIZON = "1 hour"
-_HORIZON_MS = 3_600_000
+REDELIVERY_HORIZON_S = 3600
 SENSOR_FIELDS = ["latitude", "longitude", "highway", "direction", "lane"]
 
 
@@ -48,31 +46,6 @@ def read_message_stream(spark: SparkSession, folder: str, name: str = "sensor_me
     return reader.parquet(folder)
 
 
-def _first_copy(key, batches: Iterator[pd.DataFrame], state):
-    """Emit the earliest-published row of a message id once; later copies, in this
-    micro-batch or any later one, are dropped while the id's state lives."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b for b in batches if not b.empty]
-    if state.exists or not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    first = pdf.sort_values(["publish_time"], kind="stable").head(1)
-    state.update((True,))
-    latest_ms = int(pd.Timestamp(pdf["publish_time"].max()).value // 1_000_000)
-    state.setTimeoutTimestamp(max(latest_ms, state.getCurrentWatermarkMs()) + _HORIZON_MS)
-    yield first
-
-
-def first_copies(messages: DataFrame) -> DataFrame:
-    """Streaming: the first-published copy of every message id."""
-    return (messages.withWatermark("publish_time", REDELIVERY_HORIZON)
-            .groupBy("message_id")
-            .applyInPandasWithState(_first_copy, MESSAGE_SCHEMA, "seen boolean", "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
 def first_copies_batch(messages: DataFrame) -> DataFrame:
     """Batch: the first-published copy of every message id (ties by data text)."""
     return messages.groupBy("message_id").agg(
@@ -110,14 +83,36 @@ READING_COLUMNS = ["message_id", "publish_time", "ts", "latitude", "longitude",
                    "speed", "sensor_id"]
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def parse_batch(spark: SparkSession, batch: DataFrame, batch_id: int, parsed_path: str) -> None:
+    """One micro-batch of stage 1: first copies not kept by an earlier batch, parsed,
+    written over this batch's own partition."""
+    first = first_copies_batch(batch)
+    if _exists(spark, parsed_path):
+        lo = first.agg(F.min("publish_time")).first()[0]
+        if lo is None:
+            return
+        earlier = (spark.read.parquet(parsed_path)
+                   .where((F.col("batch_id") < batch_id)
+                          & (F.col("publish_time") >= F.lit(lo) - F.expr(f"INTERVAL {REDELIVERY_HORIZON_S} SECONDS")))
+                   .select("message_id"))
+        first = first.join(earlier, "message_id", "left_anti")
+    (parse_messages(first).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+     .parquet(parsed_path))
+
+
 def run_parse_stream(spark: SparkSession, folder: str, parsed_path: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> None:
-    """Stage 1 until the available input is consumed: first copies, parsed and
-    appended to ``parsed_path`` (a file sink, exactly once with ``checkpoint``)."""
-    stream = parse_messages(first_copies(read_message_stream(spark, folder,
-                                                             max_files_per_trigger=max_files_per_trigger)))
-    q = (stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(parsed_path))
+    """Stage 1 until the available input is consumed."""
+    stream = read_message_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    q = (stream.writeStream.foreachBatch(lambda df, bid: parse_batch(spark, df, bid, parsed_path))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
