@@ -1,5 +1,3 @@
-import re
-
 from tests.oracle import duck
 from tidewater.plans import documents as d
 

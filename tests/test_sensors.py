@@ -2,7 +2,6 @@ import os
 import tempfile
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck

@@ -120,3 +120,36 @@ def ln_clipped(p, eps: float = 1e-15) -> Column:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "math")]
+
+
+def parse_amount(c, strip: str = "$B") -> Column:
+    """Remove the literal characters in ``strip`` and read the rest as an integer
+    (NULL when it is not one)."""
+    return F.translate(col_of(c), strip, "").try_cast("bigint")
+
+
+def parse_date(c, fmt: str = "yyyy-MM-dd") -> Column:
+    """A date parsed with a Spark datetime pattern; NULL when it does not parse."""
+    return F.try_to_timestamp(col_of(c), F.lit(fmt)).cast("date")
+
+
+def date_from_parts(y, m, d) -> Column:
+    """A date from year, month and day given as numbers or numeric text; NULL for
+    parts that form no date."""
+    parts = [col_of(x).try_cast("int") for x in (y, m, d)]
+    return F.try_make_timestamp_ntz(parts[0], parts[1], parts[2], F.lit(0), F.lit(0), F.lit(0)).cast("date")
+
+
+def date_age(c, today) -> Column:
+    """Whole days from the date to ``today`` (a parameter, so results repeat)."""
+    return F.datediff(F.lit(today), col_of(c))
+
+
+def abs_deviation(c, centre: float) -> Column:
+    """Absolute distance from a constant."""
+    return F.abs(col_of(c) - F.lit(centre))
+
+
+def with_log_features(df, cols: list[str], prefix: str = "log_"):
+    """Adds ``log_<col>`` natural-log columns (NULL for values that are not positive)."""
+    return df.withColumns({f"{prefix}{c}": positive_log(c) for c in cols})

@@ -57,3 +57,29 @@ def attach_group_stats(df: DataFrame, stats: DataFrame, keys: list[str]) -> Data
     if not keys:
         return df.join(stats, F.lit(True), "inner")
     return join_null_safe(df, stats, keys, "inner")
+
+
+def scalar_lookup(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, value: str,
+                  alias: str | None = None) -> DataFrame:
+    """Attach one value of ``dim`` per key (the smallest when a key repeats), NULL when
+    unmatched; it never multiplies rows, like a correlated scalar subquery."""
+    one = dim.groupBy(F.col(right_on).alias("__k")).agg(F.min(value).alias(alias or value))
+    return df.join(bounded_broadcast(one), df[left_on] == F.col("__k"), "left").drop("__k")
+
+
+def enrich_lookup(df: DataFrame, lookup: DataFrame, on: str, value: str, default) -> DataFrame:
+    """Left join to a caller's lookup table (one row per key) with a default for
+    unmatched keys; the lookup is broadcast after a size check."""
+    return df.join(bounded_broadcast(lookup.select(on, value)), on, "left") \
+             .withColumn(value, F.coalesce(F.col(value), F.lit(default)))
+
+
+def attach_indicators(base: DataFrame, key: str, panels: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """For each named panel (frame, value column): drop missing values, average per
+    entity, and left-join the mean to ``base`` — aggregating before each join keeps
+    every join one row per key."""
+    out = base
+    for name, (frame, col) in panels.items():
+        means = frame.where(F.col(col).isNotNull()).groupBy(key).agg(F.avg(col).alias(name))
+        out = out.join(means, key, "left")
+    return out

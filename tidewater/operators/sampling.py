@@ -91,3 +91,17 @@ def upsample_minority(df: DataFrame, label: str, key_cols: list[str], seed: int)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def train_test_split(df: DataFrame, key_cols: list[str], test_size: float, seed: int,
+                     label: str | None = None, column: str = "part") -> DataFrame:
+    """Disjoint train and test parts with round(test_size·n) test rows (per class
+    when ``label`` is given), chosen by seeded hash, independent of partitioning."""
+    return assign_parts(df, label, key_cols, [("test", test_size)], "train", seed, column)
+
+
+def sample_n(df: DataFrame, n: int, key_cols: list[str], seed: int) -> DataFrame:
+    """Exactly n rows (all when fewer) without replacement: the n smallest seeded
+    hashes. The limit is the sampling itself; Spark keeps a top-n per task."""
+    return df.withColumn("__h", seeded_hash(seed, *key_cols)) \
+             .orderBy("__h", *key_cols).limit(n).drop("__h")

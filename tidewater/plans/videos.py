@@ -5,14 +5,14 @@ trained on a class-balanced (upsampled) training part.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import safe_ratio
-from tidewater.functions.distributions import t_two_sided_p_col
 from tidewater.operators import models as M
+from tidewater.operators.cleaning import cap_upper_fences
+from tidewater.operators.inference import welch_ttest
+from tidewater.operators.profiling import corr_matrix, null_counts
 from tidewater.operators.evaluation import classification_report
 from tidewater.operators.joins import attach_group_stats, materialize
 from tidewater.operators.sampling import assign_parts, upsample_minority
@@ -35,13 +35,7 @@ def complete_videos(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def video_null_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """NULLs per column and the row count, from one aggregate unpivoted to rows."""
-    v = videos(spark, sf_dir)
-    wide = v.agg(F.count(F.lit(1)).alias("__n"),
-                 *[F.count_if(F.col(c).isNull()).alias(f"__{i}") for i, c in enumerate(v.columns)])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"__{i}").alias("n_null"))
-                      for i, c in enumerate(v.columns)])
-    return wide.select(F.explode(pairs).alias("r"), "__n").select("r.column", "r.n_null",
-                                                                  F.col("__n").alias("n_rows"))
+    return null_counts(videos(spark, sf_dir))
 
 
 def verified_status_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,31 +72,9 @@ def engagement_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def verified_views_ttest(spark: SparkSession, sf_dir: str, a: str = "verified", b: str = "not verified") -> DataFrame:
-    """Welch's two-sample t-test of view counts between two verification statuses."""
-    v = complete_videos(spark, sf_dir)
-    x = F.col("video_view_count")
-    ga, gb = F.col("verified_status") == a, F.col("verified_status") == b
-    s = v.agg(F.count_if(ga).alias("n_a"), F.count_if(gb).alias("n_b"),
-              F.avg(F.when(ga, x)).alias("mean_a"), F.avg(F.when(gb, x)).alias("mean_b"),
-              F.var_samp(F.when(ga, x)).alias("va"), F.var_samp(F.when(gb, x)).alias("vb"))
-    ea, eb = F.col("va") / F.col("n_a"), F.col("vb") / F.col("n_b")
-    t = (F.col("mean_a") - F.col("mean_b")) / F.sqrt(ea + eb)
-    df = F.pow(ea + eb, 2) / (F.pow(ea, 2) / (F.col("n_a") - 1) + F.pow(eb, 2) / (F.col("n_b") - 1))
-    out = s.select("n_a", "n_b", "mean_a", "mean_b", t.alias("t"), df.alias("df"))
-    return out.withColumn("p_value", t_two_sided_p_col(F.col("t"), F.col("df")))
-
-
-def cap_upper_fences(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
-    """Replace values above q3 + k·IQR (linear-interpolated quartiles over ``df``) by
-    that fence; lower values are untouched. One aggregate finds every fence."""
-    q = df.agg(*[F.percentile(c, F.array(F.lit(0.25), F.lit(0.75))).alias(f"__q_{c}") for c in cols])
-    fences = q.select(*[(F.col(f"__q_{c}")[1] + F.lit(k) * (F.col(f"__q_{c}")[1] - F.col(f"__q_{c}")[0]))
-                        .alias(f"__u_{c}") for c in cols])
-    out = attach_group_stats(df, fences, [])
-    for c in cols:
-        u = F.col(f"__u_{c}")
-        out = out.withColumn(c, F.when(F.col(c) > u, u).otherwise(F.col(c)))
-    return out.drop(*[f"__u_{c}" for c in cols])
+    """Welch's two-sample t-test of view counts between two verification statuses,
+    over rows with no NULL."""
+    return welch_ttest(complete_videos(spark, sf_dir), "video_view_count", "verified_status", a, b)
 
 
 def capped_engagement(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,20 +86,7 @@ def capped_engagement(spark: SparkSession, sf_dir: str) -> DataFrame:
 def engagement_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pearson r for every ordered pair of duration and the five counts, each over
     the rows where both are present; NULL with under two rows or a constant side."""
-    cols = ["video_duration_sec"] + COUNTS
-    v = videos(spark, sf_dir).select(*[F.col(c).cast("double").alias(c) for c in cols])
-    pairs = [(a, b) for a, b in product(cols, cols)]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [F.regr_count(b, a).alias(f"n{i}"), F.regr_sxy(b, a).alias(f"xy{i}"),
-                 F.regr_sxx(b, a).alias(f"xx{i}"), F.regr_syy(b, a).alias(f"yy{i}")]
-    wide = v.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"xx{i}") > 0) & (F.col(f"yy{i}") > 0)
-        r = F.when(ok, F.col(f"xy{i}") / F.sqrt(F.col(f"xx{i}") * F.col(f"yy{i}")))
-        rows.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
-    return wide.select(F.explode(F.array(*rows)).alias("x")).select("x.*")
+    return corr_matrix(videos(spark, sf_dir), ["video_duration_sec"] + COUNTS)
 
 
 def claim_upsample(spark: SparkSession, sf_dir: str) -> DataFrame:
