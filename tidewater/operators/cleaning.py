@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import attach_group_stats, join_null_safe
-from tidewater.operators.quantiles import iqr_fences
+from tidewater.operators.quantiles import group_quantiles, iqr_fences
 
 
 def rename_columns(df: DataFrame, names: dict[str, str] | list[str]) -> DataFrame:
@@ -59,9 +59,11 @@ def iqr_filter(df: DataFrame, col: str, k: float = 1.5, keys: list[str] | None =
 def cap_upper_fences(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     """Replace values above q3 + k·IQR by that fence; lower values are untouched.
     One aggregate finds every column's fence."""
-    q = df.agg(*[F.percentile(c, F.array(F.lit(0.25), F.lit(0.75))).alias(f"__q_{c}") for c in cols])
-    fences = q.select(*[(F.col(f"__q_{c}")[1] + F.lit(k) * (F.col(f"__q_{c}")[1] - F.col(f"__q_{c}")[0]))
-                        .alias(f"__u_{c}") for c in cols])
+    fences = None
+    for c in cols:
+        q = group_quantiles(df, [], c, [0.25, 0.75], ["q1", "q3"])
+        u = q.select((F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias(f"__u_{c}"))
+        fences = u if fences is None else fences.join(u, F.lit(True))
     out = attach_group_stats(df, fences, [])
     for c in cols:
         u = F.col(f"__u_{c}")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tidewater.operators.joins import attach_group_stats
+from tidewater.operators.quantiles import group_quantiles
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -47,7 +48,8 @@ def table_info(df: DataFrame) -> DataFrame:
 
 def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Per numeric column: n, n_null, mean, sample std, min, quartiles (linear
-    interpolation) and max, from a single aggregate."""
+    interpolation) and max. Moments come from one wide aggregate; the quartiles from
+    the exact two-pass quantiles over the table unpivoted to (column, value)."""
     cols = cols or numeric_columns(df)
     aggs = []
     for i, c in enumerate(cols):
@@ -55,11 +57,13 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         aggs.append(F.struct(
             F.lit(c).alias("column"), F.count(x).alias("n"), F.count_if(x.isNull()).alias("n_null"),
             F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
             F.max(x).alias("max")).alias(f"__c{i}"))
-    long = _unpivot_structs(df.agg(*aggs), len(cols))
-    return long.select("column", "n", "n_null", "mean", "std", "min", F.col("q")[0].alias("q25"),
-                       F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
+    moments = _unpivot_structs(df.agg(*aggs), len(cols))
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+                                         for c in cols])).alias("r")).select("r.*")
+    qs = group_quantiles(long, ["column"], "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"]).drop("n")
+    return moments.join(qs, "column", "left").select(
+        "column", "n", "n_null", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def describe_all(df: DataFrame) -> DataFrame:

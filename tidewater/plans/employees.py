@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import logistic, ordinal_code, threshold_flag
 from tidewater.operators.evaluation import confusion_aggs, log_loss_col, metric_cols, roc_auc
-from tidewater.operators.joins import attach_group_stats
+from tidewater.operators.joins import attach_group_stats, join_null_safe
+from tidewater.operators.profiling import describe_numeric
+from tidewater.operators.quantiles import group_quantiles
 from tidewater.operators.quantiles import iqr_outlier_counts
 from tidewater.operators.sampling import assign_parts
 from tidewater.session import fresh_dir
@@ -56,20 +58,8 @@ def employee_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def employee_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, nulls, mean, sample deviation, extremes and quartiles of every numeric
-    column, from one wide aggregate whose single row is then unpivoted."""
-    raw = read_table(spark, sf_dir, "employees")
-    aggs = []
-    for i, c in enumerate(RAW_NUMERIC):
-        x = F.col(c).cast("double")
-        aggs.append(F.struct(
-            F.lit(c).alias("column"), F.count(x).alias("n"), F.count_if(x.isNull()).alias("n_null"),
-            F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-            F.max(x).alias("max")).alias(f"c{i}"))
-    wide = raw.agg(*aggs)
-    long = wide.select(F.explode(F.array(*[f"c{i}" for i in range(len(RAW_NUMERIC))])).alias("r")).select("r.*")
-    return long.select("column", "n", "n_null", "mean", "std", "min", F.col("q")[0].alias("q25"),
-                       F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
+    column of the raw table (repeats count)."""
+    return describe_numeric(read_table(spark, sf_dir, "employees"), RAW_NUMERIC)
 
 
 def tenure_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,11 +86,12 @@ def attrition_crosstab(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hours_by_attrition(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, mean and median hours and satisfaction for leavers and stayers."""
     c = clean_employees(spark, sf_dir)
-    return c.groupBy("left").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("average_monthly_hours").alias("mean_hours"),
-        F.median("average_monthly_hours").cast("double").alias("median_hours"),
-        F.avg("satisfaction_level").alias("mean_satisfaction"),
-        F.median("satisfaction_level").cast("double").alias("median_satisfaction"))
+    means = c.groupBy("left").agg(F.count(F.lit(1)).alias("n"), F.avg("average_monthly_hours").alias("mean_hours"),
+                                  F.avg("satisfaction_level").alias("mean_satisfaction"))
+    mh = group_quantiles(c, ["left"], "average_monthly_hours", [0.5], ["median_hours"]).drop("n")
+    ms = group_quantiles(c, ["left"], "satisfaction_level", [0.5], ["median_satisfaction"]).drop("n")
+    out = join_null_safe(join_null_safe(means, mh, ["left"], "left"), ms, ["left"], "left")
+    return out.select("left", "n", "mean_hours", "median_hours", "mean_satisfaction", "median_satisfaction")
 
 
 def department_levels(df: DataFrame) -> list[str]:

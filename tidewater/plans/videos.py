@@ -14,7 +14,8 @@ from tidewater.operators.cleaning import cap_upper_fences
 from tidewater.operators.inference import welch_ttest
 from tidewater.operators.profiling import corr_matrix, null_counts
 from tidewater.operators.evaluation import classification_report
-from tidewater.operators.joins import attach_group_stats, materialize
+from tidewater.operators.joins import attach_group_stats, join_null_safe, materialize
+from tidewater.operators.quantiles import group_quantiles
 from tidewater.operators.sampling import assign_parts, upsample_minority
 from tidewater.sources.tables import read_table
 
@@ -65,10 +66,13 @@ def engagement_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     v = videos(spark, sf_dir).where(F.col("claim_status").isNotNull())
     rated = v.select("claim_status", "author_ban_status",
                      *[safe_ratio(c, "video_view_count").alias(r) for r, c in RATES.items()])
-    aggs = [F.count(F.lit(1)).alias("n")]
+    keys = ["claim_status", "author_ban_status"]
+    out = rated.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[F.avg(r).alias(f"{r}_mean") for r in RATES])
     for r in RATES:
-        aggs += [F.avg(r).alias(f"{r}_mean"), F.median(r).alias(f"{r}_median")]
-    return rated.groupBy("claim_status", "author_ban_status").agg(*aggs)
+        med = group_quantiles(rated, keys, r, [0.5], [f"{r}_median"]).drop("n")
+        out = join_null_safe(out, med, keys, "left")
+    cols = [x for r in RATES for x in (f"{r}_mean", f"{r}_median")]
+    return out.select(*keys, "n", *cols)
 
 
 def verified_views_ttest(spark: SparkSession, sf_dir: str, a: str = "verified", b: str = "not verified") -> DataFrame:
