@@ -329,3 +329,19 @@ SELECT ind.country, height_boys_19, height_girls_19, winter_temp, summer_temp, m
 FROM ind LEFT JOIN t ON ind.country = t.country
 WHERE height_boys_19 IS NOT NULL OR height_girls_19 IS NOT NULL
 """
+
+
+def indicator_collinear_pairs(spark: SparkSession, sf_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Pairs of height-regression predictors whose absolute correlation over the
+    regression rows is at least ``threshold``, candidates to leave out."""
+    from tidewater.operators.profiling import collinear_pairs
+    return collinear_pairs(regression_rows(spark, sf_dir), PREDICTORS, threshold)
+
+
+def significant_height_predictors(spark: SparkSession, sf_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Backward elimination that stops as soon as the constant has the largest p-value
+    (so the constant is never dropped), with the terms left and their p-values."""
+    _, g = _fit_gram(spark, sf_dir)
+    fit, steps = linear.backward_elimination(g, alpha, stop_at_const=True)
+    rows = [(nm, _nan_none(fit.coef[i]), _nan_none(fit.p_value[i]), steps) for i, nm in enumerate(fit.names)]
+    return spark.createDataFrame(rows, "term string, coef double, p_value double, step int")

@@ -270,3 +270,14 @@ EMPLOYEE_PROFILE_SQL = "\nUNION ALL\n".join(
   avg("{c}") AS mean, stddev_samp("{c}") AS std, CAST(min("{c}") AS DOUBLE) AS min,
   quantile_cont("{c}", 0.25) AS q25, quantile_cont("{c}", 0.5) AS q50, quantile_cont("{c}", 0.75) AS q75,
   CAST(max("{c}") AS DOUBLE) AS max FROM employees""" for c in RAW_NUMERIC)
+
+
+# Columns whose pairwise bins describe leavers and stayers.
+PAIR_COLUMNS = ["satisfaction_level", "last_evaluation", "average_monthly_hours"]
+
+
+def employee_pair_bins(spark: SparkSession, sf_dir: str, bins: int = 10) -> DataFrame:
+    """Counts of cleaned employees in 10 × 10 bins of every pair of satisfaction,
+    evaluation and monthly hours, split by ``left`` (the numbers behind pair plots)."""
+    from tidewater.operators.profiling import pair_bins
+    return pair_bins(clean_employees(spark, sf_dir), PAIR_COLUMNS, bins, hue="left")
