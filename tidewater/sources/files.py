@@ -56,7 +56,8 @@ def scan_shard_files(spark: SparkSession, prefix: str, lo: str | None = None, hi
     if not chosen:
         raise FileNotFoundError(f"no shard of {prefix} in [{lo}, {hi}]")
     df = spark.read.format(fmt).load(chosen)
-    suffix = F.regexp_extract(F.col("_metadata.file_name"), pat.pattern, 1)
+    base = re.escape(prefix.rsplit("/", 1)[-1])
+    suffix = F.regexp_extract(F.col("_metadata.file_path"), base + r"([^/]*?)\." + re.escape(fmt) + r"(/|$)", 1)
     return df.withColumn("_table_suffix", suffix)
 
 
