@@ -283,7 +283,7 @@ def height_qq_points(spark: SparkSession, sf_dir: str) -> DataFrame:
                       (F.col("m") + F.col("sd") * theo).alias("line"))
 
 
-# Reference SQL (DuckDB) for the exact country jobs.
+# DuckDB SQL stating what the exact country jobs return; the tests compare with it.
 COUNTRY_SEASONAL_TEMPS_SQL = """
 WITH r AS (
   SELECT country, CAST(month(CAST(Day AS DATE)) AS INTEGER) AS month, average_surface_temp_mean AS temp

@@ -177,6 +177,7 @@ def error_by_department(spark: SparkSession, sf_dir: str) -> DataFrame:
                     ((tp + tn) / F.col("n")).alias("accuracy"))
 
 
+# DuckDB SQL stating what the exact jobs of this module return; the tests compare with it.
 EMPLOYEE_DUPLICATE_REPORT_SQL = """
 SELECT *, count(*) AS copies FROM employees GROUP BY ALL HAVING count(*) > 1
 """

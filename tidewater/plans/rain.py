@@ -78,6 +78,7 @@ def station_rain_by_day(spark: SparkSession, sf_dir: str, station_name: str | No
             .orderBy(F.desc("date")))
 
 
+# DuckDB SQL stating what the exact jobs of this module return; the tests compare with it.
 RAIN_DAYS_PARTITIONED_LOAD_SQL = """
 WITH d AS (
   SELECT make_date(TRY_CAST(year AS INTEGER), TRY_CAST(mo AS INTEGER), TRY_CAST(da AS INTEGER)) AS date, stn, prcp

@@ -76,7 +76,7 @@ def lane_speeds_as_of(spark: SparkSession, sf_dir: str, as_of: dt.datetime = DEF
     return table.where(F.col("window_end") <= F.lit(as_of)).select("window_start", "window_end", "sensorId", "speed")
 
 
-# Reference SQL (DuckDB) for the batch form of the sensor jobs.
+# DuckDB SQL stating what the batch form of the sensor jobs returns; the tests compare with it.
 _FIRST = """(SELECT message_id, arg_min(publish_time, (publish_time, data)) AS publish_time,
     arg_min(data, (publish_time, data)) AS data FROM sensor_messages GROUP BY message_id)"""
 

@@ -183,6 +183,7 @@ def daily_visitors(spark: SparkSession, sf_dir: str) -> DataFrame:
                                  F.count(F.lit(1)).alias("n_rows"))
 
 
+# DuckDB SQL stating what the exact jobs of this module return; the tests compare with it.
 PURCHASE_TRAINING_SET_SQL = """
 SELECT fullVisitorId, CASE WHEN totals.transactions IS NULL THEN 0 ELSE 1 END AS label,
   coalesce(device.operatingSystem, '') AS os, device.isMobile AS is_mobile,

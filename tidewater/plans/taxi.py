@@ -80,6 +80,7 @@ def taxi_monthly_revenue(spark: SparkSession, sf_dir: str, table: str | None = N
                             comment="Trips and fare totals per pickup month and vendor")
 
 
+# DuckDB SQL stating what the exact jobs of this module return; the tests compare with it.
 LOAD_TAXI_TRIPS_SQL = "SELECT * FROM taxi_trips"
 
 TAXI_INTEGRITY_SUMMARY_SQL = """

@@ -133,6 +133,7 @@ def verified_upsampled_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
+# DuckDB SQL stating what the exact jobs of this module return; the tests compare with it.
 VIDEO_NULL_COUNTS_SQL = """
 SELECT "column", n_null, n_rows FROM (
   UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM video_claims) ON COLUMNS(*) INTO NAME "column" VALUE n_null),
