@@ -215,3 +215,30 @@ def test_nested(spark):
     assert len(got) == 1 and got[0].p.name == "a"
     flat = expand_struct(unnest(df, "participants", "p"), "p")
     assert {"name", "splits"} <= set(flat.columns)
+
+
+def test_group_flag_pivot_argmax(spark, df):
+    from tidewater.operators.profiling import arg_max_row, group_flag, pivot_values
+    flags = {r.k: r.flag for r in group_flag(df, ["k"], F.when(F.col("s") == "y", F.col("v")), 1.5).collect()}
+    assert flags == {"a": True, "b": None, "c": True, "d": None}
+    wide = {r.k: (r.x, r.y) for r in pivot_values(df, ["k"], "s", "v", ["x", "y"]).collect()}
+    assert wide["a"] == (1.0, 2.0) and wide["d"] == (None, None)
+    best = arg_max_row(df, "n", ["k"]).first()
+    assert best.n == 50 and best.k == "d"
+
+
+def test_confusion_matrix_has_zero_cells(spark):
+    from tidewater.operators.evaluation import confusion_matrix
+    d = spark.createDataFrame([(1, 1), (1, 1), (0, 1)], "y int, p int")
+    got = {(r.actual, r.predicted): r.n for r in confusion_matrix(d, "y", "p", ["0", "1"]).collect()}
+    assert got == {("0", "0"): 0, ("0", "1"): 1, ("1", "0"): 0, ("1", "1"): 2}
+
+
+def test_create_model_scores(spark, sf01):
+    from tidewater.operators.models import create_model
+    from tidewater.plans.sessions import purchase_training_set
+    data = purchase_training_set(spark, sf01)
+    model = create_model(data, "label", ["os", "country"], ["pageviews"])
+    out = model.transform(data)
+    assert out.count() == data.count()
+    assert out.where(F.col("prediction").isNull()).count() == 0

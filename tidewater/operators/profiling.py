@@ -212,3 +212,29 @@ def pair_bins(df: DataFrame, cols: list[str], bins: int, hue: str | None = None)
     long = src.select(*keys, F.explode(cells).alias("p")).select(*keys, "p.*") \
               .where(F.col("x_bin").isNotNull() & F.col("y_bin").isNotNull())
     return long.groupBy(*keys, "x_col", "y_col", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("count"))
+
+
+def group_flag(df: DataFrame, keys: list[str], expr, threshold: float, name: str = "flag") -> DataFrame:
+    """Per group: ``max(expr) > threshold``; NULL when the group has no value of the
+    expression (for example no reading of the wanted kind)."""
+    e = F.expr(expr) if isinstance(expr, str) else expr
+    return df.groupBy(*keys).agg((F.max(e) > F.lit(threshold)).alias(name))
+
+
+def pivot_values(df: DataFrame, index: list[str], col: str, value: str, values: list,
+                 names: list[str] | None = None) -> DataFrame:
+    """One row per index with the mean of ``value`` for each level of ``col`` as its
+    own column (NULL where a level has no row)."""
+    names = names or [str(v) for v in values]
+    return df.groupBy(*index).agg(*[F.avg(F.when(F.col(col) == F.lit(v), F.col(value))).alias(n)
+                                    for v, n in zip(values, names)])
+
+
+def arg_max_row(df: DataFrame, col: str, order_by: list[str]) -> DataFrame:
+    """The first row (in ascending ``order_by`` order) holding the maximum of ``col``,
+    found by one aggregate instead of a sort: the maximum first, then the smallest
+    ordering key among the rows that hold it."""
+    top = df.agg(F.max(col).alias("__m"))
+    rows = attach_group_stats(df, top, []).where(F.col(col) == F.col("__m"))
+    best = rows.agg(F.min_by(F.struct(*df.columns), F.struct(*[F.col(c) for c in order_by])).alias("__r"))
+    return best.select("__r.*")

@@ -22,8 +22,13 @@ def _ddl(schema: StructType) -> str:
 
 
 def ensure_table(spark: SparkSession, name: str, schema: StructType, location: str,
-                 partition_cols: list[str] | None = None, comment: str | None = None) -> None:
-    """Create the table with the declared schema unless it already exists."""
+                 partition_cols: list[str] | None = None, comment: str | None = None,
+                 replace: bool = False) -> None:
+    """Create the table with the declared schema unless it already exists; with
+    ``replace`` an existing definition is dropped first (its files stay, the table
+    being external)."""
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = f" PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
     note = f" COMMENT '{comment}'" if comment else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{parts}{note} "
