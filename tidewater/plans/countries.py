@@ -94,7 +94,7 @@ def country_panel(spark: SparkSession, sf_dir: str, out_path: str | None = None)
     """Build the panel and write it as Parquet for the modelling jobs; returns the
     written table."""
     path = out_path or fresh_dir(spark, "country_panel")
-    build_country_panel(spark, sf_dir).write.mode("overwrite").parquet(path)
+    build_country_panel(spark, sf_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

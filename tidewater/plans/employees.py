@@ -46,7 +46,7 @@ def clean_employees(spark: SparkSession, sf_dir: str) -> DataFrame:
 def employee_clean(spark: SparkSession, sf_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the cleaned employees for the model jobs and return the written table."""
     path = out_path or fresh_dir(spark, "employee_clean")
-    clean_employees(spark, sf_dir).write.mode("overwrite").parquet(path)
+    clean_employees(spark, sf_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -11,6 +11,7 @@ per hit is not needed.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -76,9 +77,13 @@ def _model_input(df: DataFrame) -> DataFrame:
              .withColumn("label_d", F.col("label").cast("double"))
 
 
-def purchase_model_path(spark: SparkSession, sf_dir: str) -> str:
+MODEL_NAME = "purchase_model"
+
+
+def model_registry(spark: SparkSession, sf_dir: str) -> str:
+    """The registry of saved purchase-model versions for one source folder."""
     key = hashlib.md5(sf_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/tidewater/models/purchase_model-{key}"
+    return f"{shared_root(spark)}/tidewater/registry/models-{key}"
 
 
 def train_purchase_model(spark: SparkSession, sf_dir: str) -> tuple[PipelineModel, DataFrame]:
@@ -91,16 +96,18 @@ def train_purchase_model(spark: SparkSession, sf_dir: str) -> tuple[PipelineMode
     train, _ = M.persist_sized(parted.where(F.col("part") == "train"))
     model = purchase_pipeline().fit(train)
     train.unpersist()
-    model.write().overwrite().save(purchase_model_path(spark, sf_dir))
+    path = f"{shared_root(spark)}/tidewater/models/{MODEL_NAME}/{uuid.uuid4().hex}"
+    model.save(path)
+    M.register_model(spark, model_registry(spark, sf_dir), MODEL_NAME, path)
     return model, parted.where(F.col("part") == "holdout")
 
 
 def load_purchase_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
-    """The saved purchase model, trained first when none is saved yet."""
-    try:
-        return PipelineModel.load(purchase_model_path(spark, sf_dir))
-    except Exception:
+    """The latest saved purchase model, trained first when none is saved yet."""
+    path = M.latest_model_path(spark, model_registry(spark, sf_dir), MODEL_NAME)
+    if path is None:
         return train_purchase_model(spark, sf_dir)[0]
+    return PipelineModel.load(path)
 
 
 def purchase_model_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
