@@ -273,7 +273,7 @@ def height_trend_band(spark: SparkSession, sf_dir: str, grid: int = 20, level: f
 
 def height_qq_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Normal quantile-quantile points of the height regression residuals."""
-    res = height_ols_residuals(spark, sf_dir).select("residual")
+    res = materialize(height_ols_residuals(spark, sf_dir).select("residual"))
     stats = res.agg(F.count(F.lit(1)).alias("n"), F.avg("residual").alias("m"),
                     F.stddev_samp("residual").alias("sd"))
     ranked = global_row_number(res, ["residual"], "i")
