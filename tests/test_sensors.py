@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -83,3 +84,16 @@ def test_replayed_batch_rewrites_same_rows(spark, sf001):
     again = spark.read.parquet(parsed)
     assert again.count() == n
     assert again.select("message_id").distinct().count() == n
+
+
+def test_drained_window_yields_to_stream(spark, tmp_path):
+    # Made-up window rows: one window both drained and later streamed.
+    root = str(tmp_path / "t")
+    cols = "window_start timestamp, window_end timestamp, sensorId string, speed double"
+    spark.createDataFrame([(dt.datetime(2024, 3, 4, 0, 0, 0), dt.datetime(2024, 3, 4, 0, 1, 0), "s", 50.0)],
+                          cols).write.parquet(root + "/stream")
+    spark.createDataFrame([(dt.datetime(2024, 3, 4, 0, 0, 0), dt.datetime(2024, 3, 4, 0, 1, 0), "s", 40.0),
+                           (dt.datetime(2024, 3, 4, 0, 0, 30), dt.datetime(2024, 3, 4, 0, 1, 30), "s", 45.0)],
+                          cols).write.parquet(root + "/drained")
+    got = sorted((str(r.window_start), r.speed) for r in S.window_table(spark, root).collect())
+    assert got == [("2024-03-04 00:00:00", 50.0), ("2024-03-04 00:00:30", 45.0)]

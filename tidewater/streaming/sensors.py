@@ -143,13 +143,16 @@ def sliding_average(df: DataFrame, size: str, slide: str) -> DataFrame:
 
 def window_table(spark: SparkSession, table_path: str) -> DataFrame:
     """A windowed-output table: the rows the stream committed (read through its
-    exactly-once sink log) plus the windows drained when a bounded replay ended."""
+    exactly-once sink log) plus the windows drained when a bounded replay ended.
+    Should a resumed stream later commit a window that was drained, its own row
+    wins, so no window appears twice."""
     streamed = spark.read.parquet(f"{table_path}/stream")
     try:
         drained = spark.read.parquet(f"{table_path}/drained")
     except Exception:
         return streamed
-    return streamed.unionByName(drained)
+    keys = ["window_start", "sensorId"]
+    return streamed.unionByName(drained.join(streamed.select(*keys), keys, "left_anti"))
 
 
 def _drain(spark: SparkSession, table_path: str, pending: DataFrame, mark) -> None:
