@@ -98,3 +98,9 @@ def test_trend_band_contains_fit(spark, sf01):
     got = c.height_trend_band(spark, sf01).toPandas()
     assert len(got) == 20 * len(c.PREDICTORS)
     assert (got["lower"] <= got["fitted"]).all() and (got["fitted"] <= got["upper"]).all()
+
+
+def test_boosted_importance_laws(spark, sf01):
+    got = c.height_boosted_importance(spark, sf01).toPandas()
+    assert abs(got.importance.sum() - 1) < 1e-9 and got.importance.between(0, 1).all()
+    assert (got.r_squared <= 1).all() and (got.mse >= 0).all()

@@ -19,6 +19,7 @@ from tidewater.functions.distributions import norm_ppf_col, t_ppf_col
 from tidewater.operators import linear
 from tidewater.operators.joins import attach_group_stats, materialize
 from tidewater.operators.ranking import global_row_number
+from tidewater.operators.sampling import assign_parts
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table
 
@@ -223,13 +224,14 @@ def height_penalised_fits(spark: SparkSession, sf_dir: str, ridge_alpha: float =
 
 def height_boosted_importance(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:
     """Gradient-boosted regression trees (100 trees, rate 0.01, depth 3) on an 80/20
-    split: test MSE and R², and normalised feature importances."""
+    split by seeded hash of the country (the same split on any partitioning): test
+    MSE and R², and normalised feature importances."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    rows = regression_rows(spark, sf_dir)
+    rows = assign_parts(regression_rows(spark, sf_dir), None, ["country"], [("test", 0.2)], "train", seed)
     data = VectorAssembler(inputCols=PREDICTORS, outputCol="features").transform(rows)
-    train, test = data.randomSplit([0.8, 0.2], seed=seed)
+    train, test = data.where(F.col("part") == "train"), data.where(F.col("part") == "test")
     model = GBTRegressor(featuresCol="features", labelCol=RESPONSE, maxIter=100, stepSize=0.01,
                          maxDepth=3, seed=seed).fit(train)
     pred = model.transform(test)
