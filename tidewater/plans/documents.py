@@ -19,8 +19,12 @@ DEFAULT_WEIGHTS = [("FIXME", 10.0), ("TODO", 5.0)]
 
 
 def marker_lines(docs: DataFrame, markers: list[str] = MARKERS) -> DataFrame:
-    """One row per text line holding a marker (each line counted once)."""
-    lines = docs.select(F.explode(split_lines("text")).alias("line"))
+    """One row per text line holding a marker (each line counted once).
+
+    A line can hold a marker only if its document does, so documents are first
+    filtered with a plain substring test and only those are split into lines."""
+    candidates = docs.where(contains_any(F.col("text"), markers))
+    lines = candidates.select(F.explode(split_lines("text")).alias("line"))
     return lines.where(contains_any(F.col("line"), markers))
 
 
