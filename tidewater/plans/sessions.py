@@ -173,8 +173,11 @@ def visitor_day_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_purchase_lines(spark: SparkSession, sf_dir: str, title: str = "Checkout Confirmation") -> DataFrame:
     """Hit × product rows of the confirmation page, or with a quantity, through two
-    nested levels."""
-    s = sessions(spark, sf_dir).select("fullVisitorId", "visitId", F.explode("hits").alias("h"))
+    nested levels. Sessions without such a hit are dropped by an ``exists`` test on
+    the nested arrays before anything is exploded."""
+    wanted = F.exists("hits", lambda h: (F.size(h["product"]) > 0) & (
+        (h["page"]["pageTitle"] == title) | F.exists(h["product"], lambda p: p["productQuantity"].isNotNull())))
+    s = sessions(spark, sf_dir).where(wanted).select("fullVisitorId", "visitId", F.explode("hits").alias("h"))
     p = s.select("fullVisitorId", "visitId", F.col("h.hitNumber").alias("hitNumber"),
                  F.col("h.page.pageTitle").alias("pageTitle"), F.explode("h.product").alias("p"))
     return p.where((F.col("pageTitle") == title) | F.col("p.productQuantity").isNotNull()).select(
