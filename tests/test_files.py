@@ -58,3 +58,38 @@ def test_sampled_group_max(spark, tmp_path):
     write_csv(got, str(tmp_path / "g"))
     write_text(got, str(tmp_path / "t"))
     assert spark.read.text(str(tmp_path / "t")).count() == got.count()
+
+
+def test_nested_json_and_tables(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from pyspark.sql import functions as F
+
+    from tidewater.sources.files import scan_partition
+    from tidewater.sources.tables import read_json
+    from tidewater.sources.warehouse import ensure_table, read_as_of, replace_table_as, unique_name
+
+    # Made-up race results, one document spread over several lines.
+    doc = [{"race": "800M", "participants": [{"name": "A", "splits": [23.2, 26.1]}, {"name": "B", "splits": []}]},
+           {"race": "1500M", "participants": None}]
+    (tmp_path / "races.json").write_text(json.dumps(doc, indent=2))
+    schema = "race string, participants array<struct<name:string, splits:array<double>>>"
+    races = read_json(spark, str(tmp_path / "races.json"), schema=schema, multiline=True)
+    assert races.count() == 2
+    assert races.select(F.explode("participants")).count() == 2
+
+    name = unique_name("typed")
+    ensure_table(spark, name, races.schema, str(tmp_path / "t1"))
+    ensure_table(spark, name, races.schema, str(tmp_path / "t2"), replace=True)
+    assert spark.table(name).count() == 0
+
+    days = spark.createDataFrame([(dt.date(2024, 1, 1), 1.0), (dt.date(2024, 1, 2), 2.0)], "d date, v double")
+    part = unique_name("days")
+    replace_table_as(spark, part, days, str(tmp_path / "p"), partition_cols=["d"])
+    assert [r.v for r in scan_partition(spark, part, "d", dt.date(2024, 1, 2)).collect()] == [2.0]
+    assert scan_partition(spark, part, "d", dt.date(2024, 1, 3)).count() == 0
+
+    log = spark.createDataFrame([(1, dt.datetime(2024, 1, 1, 10)), (2, dt.datetime(2024, 1, 1, 12))],
+                                "id int, ingested_at timestamp")
+    assert [r.id for r in read_as_of(log, "ingested_at", dt.datetime(2024, 1, 1, 11)).collect()] == [1]
