@@ -97,3 +97,7 @@ def test_drained_window_yields_to_stream(spark, tmp_path):
                           cols).write.parquet(root + "/drained")
     got = sorted((str(r.window_start), r.speed) for r in S.window_table(spark, root).collect())
     assert got == [("2024-03-04 00:00:00", 50.0), ("2024-03-04 00:00:30", 45.0)]
+
+
+def test_event_time_matches_sql(spark, odd_dir):
+    assert_same(p.lane_speed_event_time_avg(spark, odd_dir), odd_dir, p.LANE_SPEED_EVENT_TIME_AVG_SQL)

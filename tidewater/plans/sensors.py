@@ -116,3 +116,13 @@ SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, latitude,
   direction, lane, avg(speed) AS speed, sensor_id AS sensorId
 FROM w GROUP BY window_start, sensor_id, latitude, longitude, highway, direction, lane
 """
+
+LANE_SPEED_EVENT_TIME_AVG_SQL = f"""
+WITH r AS ({PARSE_SENSOR_MESSAGES_SQL}),
+w AS (SELECT *, to_timestamp(floor(epoch_ms(ts) / 30000) * 30 - k * 30) AS window_start
+      FROM r, (VALUES (0), (1)) t(k))
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, sensor_id AS sensorId,
+  count(*) AS n_readings, avg(speed) AS speed
+FROM w WHERE publish_time <= window_start + INTERVAL 60 SECOND + INTERVAL 5 MINUTE
+GROUP BY window_start, sensor_id
+"""
