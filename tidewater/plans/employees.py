@@ -16,7 +16,7 @@ from tidewater.operators.evaluation import confusion_aggs, log_loss_col, metric_
 from tidewater.operators.joins import attach_group_stats, join_null_safe
 from tidewater.operators.profiling import describe_numeric
 from tidewater.operators.quantiles import group_quantiles
-from tidewater.operators.quantiles import iqr_outlier_counts
+from tidewater.operators.quantiles import iqr_fences, iqr_outlier_counts
 from tidewater.operators.sampling import assign_parts
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table
@@ -70,7 +70,7 @@ def tenure_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def without_tenure_outliers(clean: DataFrame) -> DataFrame:
     """Cleaned rows whose tenure lies inside its interquartile fences (inclusive)."""
-    fences = iqr_outlier_counts(clean.select("tenure"), [], "tenure").select("lower", "upper")
+    fences = iqr_fences(clean.select("tenure"), [], "tenure").select("lower", "upper")
     rows = attach_group_stats(clean, fences, [])
     return rows.where(F.col("tenure").between(F.col("lower"), F.col("upper"))).drop("lower", "upper")
 
