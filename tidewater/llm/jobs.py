@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.chat_format import format_chats, loss_text, read_back
 from tidewater.llm.common import table
+from tidewater.llm.decontamination import find_leaks
 from tidewater.llm.mixing import mix_to_weights
+from tidewater.llm.near_dups import near_duplicates
 from tidewater.llm.sharding import shard_by_size
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -50,3 +52,17 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources of all documents to weights 1, 2, 3, repeating."""
     mixed = mix_to_weights(table(spark, folder, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose distinct word pairs overlap by at least 80 percent."""
+    found = near_duplicates(table(spark, folder, "documents"), n_words=2, percent=80)
+    return found.select(F.col("key").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much it was edited."""
+    found = find_leaks(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select(
+        "doc_id", F.col("leak.item").alias("item_id"), F.col("leak.edits").alias("edits"),
+        F.col("leak.words").alias("item_words"), F.col("leak.start").alias("start_word"))

@@ -8,8 +8,6 @@ averaged after each round. The non-zero weights are few and go to every executor
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import stored, without
+from tidewater.llm.words import in_chunks
 
-TOKEN = re.compile(r"\w+")
 # Odd 64-bit multipliers that mix word hashes into feature slots.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                 0xA0761D6478BD642F], np.uint64)
-CHUNK = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -43,16 +40,6 @@ class Ftrl:
     max_rows: int = 30_000
 
 
-class _Words(dict):
-    """Hash of each word seen, kept while there is room."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        h = self[word] = zlib.crc32(word.encode("utf-8", "surrogatepass"))
-        return h
-
-
 def _slots(h: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature slots of words (lower half), of neighbours and of words two apart (upper half)."""
     down, half = np.uint64(65 - bits), np.uint64(1 << (bits - 1))
@@ -64,19 +51,17 @@ def _values(slots: np.ndarray, p: Ftrl) -> np.ndarray:
     return np.where((slots >= 1 << (p.bits - 1)) & (slots < 1 << p.bits), p.pair, 1.0)
 
 
-def _hashes(text: str | None, words: _Words) -> np.ndarray:
-    found = TOKEN.findall((text or "").lower())
-    return np.fromiter(map(words.__getitem__, found), np.uint64, len(found))
-
-
 def _learn(p: Ftrl, start: tuple[np.ndarray, np.ndarray]):
     def run(part: pd.DataFrame) -> pd.DataFrame:
-        part, words = part.sort_values("order"), _Words()
+        part = part.sort_values("order")
+        labels, docs = part["y"].to_numpy(), []
+        for _, h, ends in in_chunks(part["text"]):
+            docs += [np.unique(np.concatenate(_slots(x, p.bits))).astype(np.int32) for x in np.split(h, ends[:-1])]
         z, n = np.zeros((1 << p.bits) + 1), np.zeros((1 << p.bits) + 1)
         z[start[0]], n[start[0]] = start[1]
         bias = np.array([1 << p.bits])
-        for text, y in zip(part["text"], part["y"]):
-            f = np.concatenate([bias, np.unique(np.concatenate(_slots(_hashes(text, words), p.bits))).astype(np.int64)])
+        for doc, y in zip(docs, labels):
+            f = np.concatenate([bias, doc])
             zf, nf, x = z[f], n[f], _values(f, p)
             w = _weights(zf, nf, p)
             w[0] = _bias(zf[0], nf[0], p)
@@ -136,16 +121,18 @@ def score_toxicity(df: DataFrame, model: tuple[np.ndarray, np.ndarray], text: st
     @F.pandas_udf("double")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         slots, weights = held.value
-        table, words = np.zeros((1 << bits) + 1, np.float32), _Words()
+        table = np.zeros((1 << bits) + 1)
         table[slots] = weights
         for texts in parts:
             out = np.full(len(texts), float(table[-1]))
-            for i, value in enumerate(texts):
-                hits = [np.empty(0, np.int64)]
-                h = _hashes(value, words)
-                for a in range(0, len(h), CHUNK):
-                    for f in _slots(h[a:a + CHUNK + 2], bits):
-                        hits.append(f[table[f] != 0].astype(np.int64))
-                out[i] += table[np.unique(np.concatenate(hits))].sum()
+            for first, h, ends in in_chunks(texts):
+                hits = []
+                for reach, f in enumerate(_slots(h, bits)):
+                    at = np.flatnonzero(table[f])
+                    doc = np.searchsorted(ends, at, side="right")
+                    own = doc == np.searchsorted(ends, at + reach, side="right")
+                    hits.append(doc[own] << bits | f[at[own]].astype(np.int64))
+                hits = np.unique(np.concatenate(hits))
+                out[first:first + len(ends)] += np.bincount(hits >> bits, table[hits & ((1 << bits) - 1)], len(ends))
             yield pd.Series(1 / (1 + np.exp(-np.clip(out, -35, 35))))
     return df.withColumn("score", score(F.col(text)))
