@@ -6,7 +6,7 @@ propose pairs; exact Jaccard similarity of the full sets confirms them.
 
 Documents with equal sets are one class from the start. A class is first compared only
 with one centre per band bucket; after that, only pairs that would join two different
-components are left to compare, so large groups of copies never expand into all pairs
+components are left to compare, so large groups of copies don't expand into all pairs
 and still no link between components is missed.
 """
 
@@ -26,7 +26,12 @@ from tidewater.operators.joins import bounded_broadcast
 
 # Both permutations act on this many places.
 PLACES_BITS = 20
-BANDS, ROWS = 32, 5
+BANDS, ROWS = 40, 6
+# A band bucket has one centre; equal buckets get this many different ones.
+CENTRES = 4
+# All pairs of a bucket are compared once they number at most FEW per member, or after
+# this many turns with other centres.
+FEW, MORE_TURNS = 8, 1
 # Odd multipliers that mix 64-bit hashes.
 M1, M2, M3 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 S = np.uint64(29)
@@ -120,12 +125,14 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n_wo
                     F.first("bands").alias("bands")))
     classes = stored(classes, "shingle-sets")
 
-    members = classes.select("set", "n", F.explode("bands").alias("band"))
-    centres = (members.groupBy("band").agg(F.min(F.struct("set", "n")).alias("c"), F.count(F.lit(1)).alias("m"))
+    members = classes.select("set", "n", F.posexplode("bands").alias("i", "band"))
+    draw = F.xxhash64("set", F.col("i") % CENTRES)
+    centres = (members.groupBy("band").agg(F.min(F.struct(draw, "set", "n")).alias("c"), F.count(F.lit(1)).alias("m"))
                .where("m > 1").select("band", F.col("c.set").alias("b"), F.col("c.n").alias("n_b")))
     near = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
     shared = stored(members.join(centres, "band"), "shared-bands")
-    first = stored(shared.where((F.col("set") != F.col("b")) & near).select(F.col("set").alias("a"), "b").distinct(),
+    first = stored(shared.where((F.col("set") != F.col("b")) & near)
+                   .select(F.greatest("set", "b").alias("a"), F.least("set", "b").alias("b")).distinct(),
                    "candidate-pairs")
 
     def texts_of(sets: DataFrame) -> DataFrame:
@@ -137,22 +144,44 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n_wo
     texts = stored(texts_of(wanted), "candidate-texts")
     links = stored(_confirmed(first, texts, n_words, percent), "links")
     roots = stored(components(links), "roots")
-
-    # What is left are bucket mates in different components: each is compared with the
-    # bucket's members outside its own component, unless it is in the largest one.
-    placed = (shared.select("band", "set", "n").join(roots.withColumnRenamed("node", "set"), "set", "left")
-              .withColumn("root", F.coalesce("root", "set")))
-    per_root = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("m"))
-    mixed = per_root.groupBy("band").agg(F.max_by("root", "m").alias("main"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
-    mixed = stored(placed.join(mixed.drop("roots"), "band"), "mixed-bands")
-    others = mixed.where("root <> main").select("band", F.col("set").alias("a"), F.col("n").alias("n_b"), F.col("root").alias("root_a"))
-    more = (others.join(mixed, "band")
-            .where((F.col("root") != F.col("root_a")) & near & ((F.col("root") == F.col("main")) | (F.col("a") < F.col("set"))))
-            .select("a", F.col("set").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-            .join(first.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
-    added = stored(_confirmed(more, texts, n_words, percent), "links")
-    if not added.isEmpty():
-        roots = components(links.union(added))
+    compared = first
+
+    # What is left are bucket mates in different components. Members outside a bucket's
+    # largest component meet other centres of it, a new one per band and turn, until the
+    # pairs left are few or none of them links; those are all compared.
+    for turn in range(MORE_TURNS + 1):
+        placed = (shared.select("band", "set", "n").join(roots.withColumnRenamed("node", "set"), "set", "left")
+                  .withColumn("root", F.coalesce("root", "set")))
+        per_root = placed.groupBy("band", "root").agg(
+            F.count(F.lit(1)).alias("m"), F.min(F.struct(F.xxhash64("set", "band", F.lit(turn)), "set", "n")).alias("c"))
+        mains = (per_root.groupBy("band").agg(F.max_by(F.struct("root", "c"), "m").alias("main"), F.sum("m").alias("all"),
+                                              F.max("m").alias("most"), F.count(F.lit(1)).alias("roots")).where("roots > 1"))
+        mains = stored(mains.select("band", F.col("main.root").alias("main"), F.col("main.c.set").alias("centre"),
+                                    F.col("main.c.n").alias("n_b"), (F.col("all") * (F.col("all") - F.col("most"))).alias("cost"),
+                                    "all"), "mixed-bands")
+        cost, size = mains.agg(F.sum("cost"), F.sum("all")).first()
+        if not size:
+            break
+        last = turn == MORE_TURNS or cost <= FEW * size
+        mixed = placed.join(mains, "band")
+        others = mixed.where("root <> main")
+        if last:
+            others = others.select("band", F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
+            pairs = (mixed.drop("n_b").join(others, "band")
+                     .where((F.col("root") != F.col("root_b")) & near & ((F.col("root") == F.col("main")) | (F.col("b") < F.col("set")))))
+        else:
+            pairs = others.withColumnRenamed("centre", "b").where(near)
+        # Similar sets share ten buckets on average; those that share one only are chance.
+        least = 2 if last else 1
+        pairs = stored(pairs.select(F.greatest("set", "b").alias("a"), F.least("set", "b").alias("b"))
+                       .groupBy("a", "b").agg(F.count(F.lit(1)).alias("m")).where(F.col("m") >= least).drop("m")
+                       .join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
+        added = stored(_confirmed(pairs, texts, n_words, percent), "links")
+        if not added.isEmpty():
+            links, compared = links.union(added), compared.union(pairs)
+            roots = stored(components(links), "roots")
+        if last:
+            break
 
     grouped = classes.select("set", "first_key").join(roots.withColumnRenamed("node", "set"), "set", "left")
     grouped = stored(grouped.select("set", "first_key", F.coalesce("root", "set").alias("root")), "grouped")
