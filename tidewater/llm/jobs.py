@@ -16,6 +16,7 @@ from tidewater.llm.mixing import mix_to_weights
 from tidewater.llm.near_dups import near_duplicates
 from tidewater.llm.sharding import shard_by_size
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
+from tidewater.llm.vector_search import top_products
 
 SHARDS = 40
 
@@ -66,3 +67,11 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.explode("leaks").alias("leak")).select(
         "doc_id", F.col("leak.item").alias("item_id"), F.col("leak.edits").alias("edits"),
         F.col("leak.words").alias("item_words"), F.col("leak.start").alias("start_word"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest integer inner products of every twentieth embedding with all others."""
+    whole = F.transform("embedding", lambda x: F.floor(F.lit(64.0) * x.cast("double")))
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = table(spark, folder, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    return top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
