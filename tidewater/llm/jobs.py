@@ -6,7 +6,7 @@ digests that let a reader check the result without moving the texts again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.chat_format import format_chats, loss_text, read_back
@@ -14,6 +14,7 @@ from tidewater.llm.common import table
 from tidewater.llm.decontamination import find_leaks
 from tidewater.llm.mixing import mix_to_weights
 from tidewater.llm.near_dups import near_duplicates
+from tidewater.llm.personal_data import find_personal_data
 from tidewater.llm.sharding import shard_by_size
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 from tidewater.llm.vector_search import top_products
@@ -75,3 +76,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     vectors = table(spark, folder, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
     return top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of rule finds, their digest, and all spans."""
+    found = find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    certain = F.filter("spans", lambda s: s["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long")
+
+    def listed(spans) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(certain).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
