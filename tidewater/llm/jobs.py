@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.chat_format import format_chats, loss_text, read_back
 from tidewater.llm.common import table
 from tidewater.llm.decontamination import find_leaks
+from tidewater.llm.line_templates import drop_template_lines
 from tidewater.llm.mixing import mix_to_weights
 from tidewater.llm.near_dups import near_duplicates
 from tidewater.llm.personal_data import find_personal_data
@@ -91,3 +92,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
         F.sha2(listed(certain).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents less the lines whose template recurs in ten or more of them."""
+    return drop_template_lines(table(spark, folder, "documents").select("doc_id", "text"))
