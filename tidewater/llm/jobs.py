@@ -16,6 +16,7 @@ from tidewater.llm.line_templates import drop_template_lines
 from tidewater.llm.mixing import mix_to_weights
 from tidewater.llm.near_dups import near_duplicates
 from tidewater.llm.personal_data import find_personal_data
+from tidewater.llm.repeats import remove_repeats
 from tidewater.llm.sharding import shard_by_size
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 from tidewater.llm.vector_search import top_products
@@ -97,3 +98,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """All documents less the lines whose template recurs in ten or more of them."""
     return drop_template_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere too."""
+    found = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -12,7 +12,7 @@ import numpy as np
 
 BLOCK = 1 << 20
 BASE = 0x9E3779B97F4A7C15
-_VALUES = np.random.Generator(np.random.PCG64(5)).integers(0, 2 ** 64, 256, dtype=np.uint64)
+VALUES = np.random.Generator(np.random.PCG64(5)).integers(0, 2 ** 64, 256, dtype=np.uint64)
 # Bytes inside a word: all but blank and ASCII control spaces; or letters, digits,
 # underscore and everything beyond ASCII.
 _ALL = np.arange(256)
@@ -20,13 +20,13 @@ UNSPACED = ~((_ALL == 0x20) | ((_ALL >= 0x09) & (_ALL <= 0x0D)))
 LETTERS = np.array([chr(b).isalnum() or b == 0x5F or b >= 0x80 for b in range(256)])
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-_UP, _DOWN = _powers(BASE, 2 * BLOCK), _powers(pow(BASE, -1, 1 << 64), 2 * BLOCK)
+UP, DOWN = powers(BASE, 2 * BLOCK), powers(pow(BASE, -1, 1 << 64), 2 * BLOCK)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -52,11 +52,11 @@ def word_hashes(texts: Iterable[str | None], inside: np.ndarray = LETTERS) -> tu
             stop = np.flatnonzero(~inside[buffer[b:b + 4096]])
             b += int(stop[0]) if len(stop) else 4096
         part = buffer[a:b + 1]
-        up, down = (_UP, _DOWN) if len(part) <= len(_UP) else (
-            _powers(BASE, len(part)), _powers(pow(BASE, -1, 1 << 64), len(part)))
+        up, down = (UP, DOWN) if len(part) <= len(UP) else (
+            powers(BASE, len(part)), powers(pow(BASE, -1, 1 << 64), len(part)))
         edges = np.flatnonzero(np.diff(inside[part]))
         first, last = edges[::2], edges[1::2]
-        total = np.cumsum(_VALUES[part] * up[:len(part)], dtype=np.uint64)
+        total = np.cumsum(VALUES[part] * up[:len(part)], dtype=np.uint64)
         hashes.append(mix((total[last] - total[first]) * down[first]))
         starts.append(first + a)
         a = b
