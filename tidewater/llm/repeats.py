@@ -25,7 +25,7 @@ from tidewater.operators.joins import bounded_broadcast
 
 SHORT = 40
 SENTINEL = 0xFF  # never occurs in UTF-8
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 1 << 20
 OUTPUTS = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
@@ -70,7 +70,7 @@ def _rotations(text: np.ndarray, length: int) -> np.ndarray:
     for j in range(width):
         key = key << np.uint64(8) | np.roll(text, -j)
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if width >= length:
             return order
         rank = np.empty(len(text), np.uint64)
@@ -168,7 +168,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     strings = stored(strings.groupBy("least", "content").agg(F.first("times").alias("times"), F.first("bytes").alias("bytes")), "strings")
     size = strings.agg(F.coalesce(F.sum(F.octet_length("bytes")), F.lit(0))).first()[0]
     buckets = max(1, -(-size // BUCKET_BYTES))
-    again = (strings.groupBy(F.pmod(F.xxhash64("least"), F.lit(buckets)).alias("b"))
+    again = (strings.withColumn("b", F.pmod(F.xxhash64("least"), F.lit(buckets))).repartition(buckets, "b").groupBy("b")
              .applyInPandas(_search(length), "least long, content long, skip int, m int"))
     partly = met.join(stored(again, "repeated-parts"), ["least", "content"]).select(
         "row", (F.col("start") + F.col("skip")).alias("a"), (F.col("start") + F.col("skip") + F.col("m") + length - 1).alias("b"))
