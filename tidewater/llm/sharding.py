@@ -22,17 +22,17 @@ COPY_BITS = 23
 OUTPUTS = ("size", "shard", "slot")
 
 
-def _splitters(keys: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+def _splitters(keys: np.ndarray, weights: np.ndarray, n: int, whole: int) -> np.ndarray:
     """n - 1 weighted quantiles of the sampled keys. A boundary moves to the start of its
-    text, so copies stay together, unless that text alone spans several quantiles."""
+    text, so copies stay together, unless that text alone spans ``whole`` quantiles."""
     if n < 2 or not len(keys):
         return np.empty(0, np.int64)
     order = np.argsort(keys, kind="stable")
     keys, mass = keys[order], np.cumsum(weights[order])
     cuts = keys[np.searchsorted(mass, mass[-1] * np.arange(1, n) / n).clip(0, len(keys) - 1)]
     texts = cuts >> COPY_BITS
-    alone = np.bincount(np.unique(texts, return_inverse=True)[1])[np.unique(texts, return_inverse=True)[1]] == 1
-    return np.unique(np.where(alone, texts << COPY_BITS, cuts))
+    _, which, spanned = np.unique(texts, return_inverse=True, return_counts=True)
+    return np.unique(np.where(spanned[which] < whole, texts << COPY_BITS, cuts))
 
 
 def _pack(size: np.ndarray, n_shards: int) -> np.ndarray:
@@ -50,7 +50,7 @@ def shard_by_size(df: DataFrame, n_shards: int, text: str = "text", key: str = "
     """Every row with ``size`` (UTF-8 bytes of the text plus ``overhead``), ``shard``
     (0 to n_shards - 1, sizes near equal) and ``slot`` (gapless from 0 in each shard).
 
-    Equal texts lie side by side and share a shard unless they alone overfill a range.
+    Equal texts lie side by side and share a shard unless they alone fill a quarter of one.
     A null text has no bytes; null keys are ordered first; repeated rows each get their
     own slot; an empty table gives an empty result. Input columns named like the three
     new ones are replaced.
@@ -63,6 +63,7 @@ def shard_by_size(df: DataFrame, n_shards: int, text: str = "text", key: str = "
     narrow = rows.select("__key", "size", F.xxhash64(F.col(key), F.lit(2)).alias("__draw"))
     total, count = narrow.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
     n_ranges = min(max(n_shards * ranges_per_shard, count // rows_per_range), 50_000)
+    whole = max(n_ranges // n_shards // 4, 2)
 
     def sampled(part: DataFrame, mass: int) -> tuple[np.ndarray, np.ndarray]:
         """Keys drawn with chance size * sample_size / mass, weighted where that is above 1."""
@@ -79,12 +80,14 @@ def shard_by_size(df: DataFrame, n_shards: int, text: str = "text", key: str = "
             return pd.Series(np.searchsorted(held.value, keys.to_numpy(np.int64), side="right").astype(np.int32))
         return find("__key")
 
-    cuts = _splitters(*sampled(narrow, total), n_ranges)
+    cuts = _splitters(*sampled(narrow, total), n_ranges, whole)
     for _ in range(4):
         found = (narrow.withColumn("__range", range_of(cuts)).groupBy("__range")
                  .agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"),
                       F.min("__key").alias("first"), F.max("__key").alias("last")).toPandas())
-        over = found[(found["bytes"] > 2 * total / n_ranges) & (found["first"] < found["last"])]
+        several = found["first"] // (1 << COPY_BITS) < found["last"] // (1 << COPY_BITS)
+        most = np.where(several, 2, whole) * total / n_ranges
+        over = found[(found["bytes"] > most) & (found["first"] < found["last"])]
         if over.empty:
             break
         held = spark.createDataFrame([(int(r),) for r in over["__range"]], "__range int")
@@ -93,7 +96,7 @@ def shard_by_size(df: DataFrame, n_shards: int, text: str = "text", key: str = "
         more = [cuts]
         for r in over.itertuples():
             at = (keys > r.first) & (keys <= r.last)
-            pieces = _splitters(keys[at], weights[at], int(np.ceil(r.bytes * n_ranges / total)) + 1)
+            pieces = _splitters(keys[at], weights[at], int(np.ceil(r.bytes * n_ranges / total)) + 1, whole)
             more.append(pieces[(pieces > r.first) & (pieces <= r.last)])
         grown = np.unique(np.concatenate(more))
         if len(grown) == len(cuts):
