@@ -7,16 +7,20 @@ propose pairs; exact Jaccard similarity of the full sets confirms them.
 Documents with equal sets are one class from the start. A class is first compared only
 with one centre per band bucket; after that, only pairs that would join two different
 components are left to compare, so large groups of copies don't expand into all pairs
-and still no link between components is missed.
+and still no link between components is missed. Of those, parity bits rule out most that
+are not similar enough: every place where the bits of two sets differ proves a shingle
+that only one of them has, so no similar pair is ever ruled out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import stored
@@ -27,6 +31,8 @@ from tidewater.operators.joins import bounded_broadcast
 # Both permutations act on this many places.
 PLACES_BITS = 20
 BANDS, ROWS = 40, 6
+# Each shingle flips one of this many parity bits of its set (a power of two).
+PARITY_BITS = 2048
 # A band bucket has one centre; equal buckets get this many different ones.
 CENTRES = 4
 # All pairs of a bucket are compared once they number at most FEW per member, or after
@@ -69,10 +75,28 @@ def _signature(found: np.ndarray, shifted: np.ndarray) -> np.ndarray:
     return out
 
 
+def _parities(found: np.ndarray) -> np.ndarray:
+    """One bit per place: whether an odd number of shingles falls there."""
+    places = ((found * M3) >> np.uint64(32)) % np.uint64(PARITY_BITS)
+    odd = np.bincount(places.astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(n: str, other_n: str, parities: str, other_parities: str, percent: int) -> Column:
+    """False only if the parity bits prove that two sets are less than ``percent`` similar.
+
+    With d shingles in one set only and s in both sizes together, the similarity is
+    (s - d) / (s + d), and d is at least the number of places where the parities differ.
+    """
+    differing = reduce(add, [F.bit_count(F.col(parities)[i].bitwiseXOR(F.col(other_parities)[i]))
+                             for i in range(PARITY_BITS // 64)])
+    return differing * (100 + percent) <= (F.col(n) + F.col(other_n)) * (100 - percent)
+
+
 def _sketcher(n_words: int):
-    @F.pandas_udf("set binary, n_shingles long, bands array<long>")
+    @F.pandas_udf("set binary, n_shingles long, bands array<long>, parities array<long>")
     def sketch(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        """Fingerprint of the shingle set, its size, and one hash per band."""
+        """Fingerprint of the shingle set, its size, one hash per band, and its parity bits."""
         shifted = _second_permutation()
         salt = (np.arange(BANDS, dtype=np.uint64) + np.uint64(1)) * M3
         for texts in parts:
@@ -80,14 +104,15 @@ def _sketcher(n_words: int):
             for h in _each(texts):
                 found = shingles(h, n_words)
                 if not len(found):
-                    rows.append((None, 0, None))
+                    rows.append((None, 0, None, None))
                     continue
                 mixed = (found ^ (found >> S)) * M2
                 band = salt.copy()
                 for r in _signature(found, shifted).reshape(BANDS, ROWS).T.astype(np.uint64):
                     band = (band ^ (band >> S)) * M1 + r * M2
-                rows.append((found.sum().tobytes() + mixed.sum().tobytes(), len(found), band.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["set", "n_shingles", "bands"])
+                rows.append((found.sum().tobytes() + mixed.sum().tobytes(), len(found), band.view(np.int64),
+                             _parities(found)))
+            yield pd.DataFrame(rows, columns=["set", "n_shingles", "bands", "parities"])
     return sketch
 
 
@@ -122,7 +147,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n_wo
     sketched = stored(rows.withColumn("s", _sketcher(n_words)("text")).select("row", "key", "s.*"), "sketches")
     classes = (sketched.where("set is not null").groupBy("set")
                .agg(F.min("key").alias("first_key"), F.min("row").alias("row"), F.first("n_shingles").alias("n"),
-                    F.first("bands").alias("bands")))
+                    F.first("bands").alias("bands"), F.first("parities").alias("parities")))
     classes = stored(classes, "shingle-sets")
 
     members = classes.select("set", "n", F.posexplode("bands").alias("i", "band"))
@@ -166,15 +191,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n_wo
         mixed = placed.join(mains, "band")
         others = mixed.where("root <> main")
         if last:
-            others = others.select("band", F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-            pairs = (mixed.drop("n_b").join(others, "band")
-                     .where((F.col("root") != F.col("root_b")) & near & ((F.col("root") == F.col("main")) | (F.col("b") < F.col("set")))))
+            mixed = stored(mixed.drop("n_b").join(classes.select("set", "parities"), "set"), "mixed-members")
+            others = mixed.where("root <> main").select(
+                "band", F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"),
+                F.col("parities").alias("parities_b"))
+            pairs = (mixed.join(others, "band")
+                     .where((F.col("root") != F.col("root_b")) & near & ((F.col("root") == F.col("main")) | (F.col("b") < F.col("set")))
+                            & _may_be_similar("n", "n_b", "parities", "parities_b", percent)))
         else:
             pairs = others.withColumnRenamed("centre", "b").where(near)
-        # Similar sets share ten buckets on average; those that share one only are chance.
-        least = 2 if last else 1
-        pairs = stored(pairs.select(F.greatest("set", "b").alias("a"), F.least("set", "b").alias("b"))
-                       .groupBy("a", "b").agg(F.count(F.lit(1)).alias("m")).where(F.col("m") >= least).drop("m")
+        pairs = stored(pairs.select(F.greatest("set", "b").alias("a"), F.least("set", "b").alias("b")).distinct()
                        .join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
         added = stored(_confirmed(pairs, texts, n_words, percent), "links")
         if not added.isEmpty():
@@ -187,7 +213,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n_wo
     grouped = stored(grouped.select("set", "first_key", F.coalesce("root", "set").alias("root")), "grouped")
     least = grouped.groupBy("root").agg(F.min("first_key").alias("component_id"))
     found = grouped.join(least, "root").select("set", "component_id")
-    return (sketched.drop("bands").join(found, "set", "left")
+    return (sketched.drop("bands", "parities").join(found, "set", "left")
             .select("row", "key", "n_shingles",
                     F.when(F.col("set").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"))
             .withColumn("kept", F.col("key").eqNullSafe(F.col("component_id"))))
