@@ -75,11 +75,17 @@ def _signature(found: np.ndarray, shifted: np.ndarray) -> np.ndarray:
     return out
 
 
-def _parities(found: np.ndarray) -> np.ndarray:
-    """One bit per place: whether an odd number of shingles falls there."""
-    places = ((found * M3) >> np.uint64(32)) % np.uint64(PARITY_BITS)
-    odd = np.bincount(places.astype(np.int64), minlength=PARITY_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def _parities(n_words: int):
+    @F.pandas_udf("array<long>")
+    def parities(texts: pd.Series) -> pd.Series:
+        """One bit per place: whether an odd number of the text's shingles falls there."""
+        out = []
+        for h in _each(texts):
+            places = ((shingles(h, n_words) * M3) >> np.uint64(32)) % np.uint64(PARITY_BITS)
+            odd = np.bincount(places.astype(np.int64), minlength=PARITY_BITS) & 1
+            out.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+        return pd.Series(out, dtype=object)
+    return parities
 
 
 def _may_be_similar(n: str, other_n: str, parities: str, other_parities: str, percent: int) -> Column:
@@ -94,9 +100,9 @@ def _may_be_similar(n: str, other_n: str, parities: str, other_parities: str, pe
 
 
 def _sketcher(n_words: int):
-    @F.pandas_udf("set binary, n_shingles long, bands array<long>, parities array<long>")
+    @F.pandas_udf("set binary, n_shingles long, bands array<long>")
     def sketch(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        """Fingerprint of the shingle set, its size, one hash per band, and its parity bits."""
+        """Fingerprint of the shingle set, its size, and one hash per band."""
         shifted = _second_permutation()
         salt = (np.arange(BANDS, dtype=np.uint64) + np.uint64(1)) * M3
         for texts in parts:
@@ -104,15 +110,14 @@ def _sketcher(n_words: int):
             for h in _each(texts):
                 found = shingles(h, n_words)
                 if not len(found):
-                    rows.append((None, 0, None, None))
+                    rows.append((None, 0, None))
                     continue
                 mixed = (found ^ (found >> S)) * M2
                 band = salt.copy()
                 for r in _signature(found, shifted).reshape(BANDS, ROWS).T.astype(np.uint64):
                     band = (band ^ (band >> S)) * M1 + r * M2
-                rows.append((found.sum().tobytes() + mixed.sum().tobytes(), len(found), band.view(np.int64),
-                             _parities(found)))
-            yield pd.DataFrame(rows, columns=["set", "n_shingles", "bands", "parities"])
+                rows.append((found.sum().tobytes() + mixed.sum().tobytes(), len(found), band.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["set", "n_shingles", "bands"])
     return sketch
 
 
@@ -147,15 +152,20 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n_wo
     sketched = stored(rows.withColumn("s", _sketcher(n_words)("text")).select("row", "key", "s.*"), "sketches")
     classes = (sketched.where("set is not null").groupBy("set")
                .agg(F.min("key").alias("first_key"), F.min("row").alias("row"), F.first("n_shingles").alias("n"),
-                    F.first("bands").alias("bands"), F.first("parities").alias("parities")))
+                    F.first("bands").alias("bands")))
     classes = stored(classes, "shingle-sets")
 
     members = classes.select("set", "n", F.posexplode("bands").alias("i", "band"))
-    draw = F.xxhash64("set", F.col("i") % CENTRES)
-    centres = (members.groupBy("band").agg(F.min(F.struct(draw, "set", "n")).alias("c"), F.count(F.lit(1)).alias("m"))
-               .where("m > 1").select("band", F.col("c.set").alias("b"), F.col("c.n").alias("n_b")))
+    # Fingerprints are evenly spread, so the smallest one read from another byte on is a fair
+    # draw that needs no column of its own in the shuffle.
+    members = members.withColumn("from", 1 + F.col("i") % CENTRES * (16 // CENTRES)).drop("i")
+    turned = F.expr("concat(substring(set, from), substring(set, 1, from - 1))")
+    centres = (members.groupBy("band").agg(F.min(F.struct(turned.alias("turned"), "n", "from")).alias("c"),
+                                           F.count(F.lit(1)).alias("m")).where("m > 1").select("band", "c.*"))
+    centres = centres.select("band", F.expr("concat(substring(turned, 18 - from), substring(turned, 1, 17 - from))").alias("b"),
+                             F.col("n").alias("n_b"))
     near = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
-    shared = stored(members.join(centres, "band"), "shared-bands")
+    shared = stored(members.drop("from").join(centres, "band"), "shared-bands")
     first = stored(shared.where((F.col("set") != F.col("b")) & near)
                    .select(F.greatest("set", "b").alias("a"), F.least("set", "b").alias("b")).distinct(),
                    "candidate-pairs")
@@ -191,7 +201,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n_wo
         mixed = placed.join(mains, "band")
         others = mixed.where("root <> main")
         if last:
-            mixed = stored(mixed.drop("n_b").join(classes.select("set", "parities"), "set"), "mixed-members")
+            mixed = stored(mixed.drop("n_b"), "mixed-members")
+            parities = (texts.join(mixed.select("set").distinct(), "set", "left_semi")
+                        .select("set", _parities(n_words)("text").alias("parities")))
+            mixed = stored(mixed.join(stored(parities, "parities"), "set"), "mixed-members")
             others = mixed.where("root <> main").select(
                 "band", F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"),
                 F.col("parities").alias("parities_b"))
@@ -213,7 +226,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n_wo
     grouped = stored(grouped.select("set", "first_key", F.coalesce("root", "set").alias("root")), "grouped")
     least = grouped.groupBy("root").agg(F.min("first_key").alias("component_id"))
     found = grouped.join(least, "root").select("set", "component_id")
-    return (sketched.drop("bands", "parities").join(found, "set", "left")
+    return (sketched.drop("bands").join(found, "set", "left")
             .select("row", "key", "n_shingles",
                     F.when(F.col("set").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"))
             .withColumn("kept", F.col("key").eqNullSafe(F.col("component_id"))))
