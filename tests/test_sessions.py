@@ -35,3 +35,14 @@ def test_purchase_evaluation_ranges(spark, sf01):
     for v in (r.precision, r.recall, r.accuracy, r.f1_score, r.roc_auc):
         assert 0 <= v <= 1
     assert r.log_loss >= 0
+
+
+def test_purchase_score_lift(spark, sf01):
+    got = s.purchase_score_lift(spark, sf01).orderBy("decile").toPandas()
+    n, bought = duck(sf01, """SELECT count(*), count(totals.transactions) FROM web_sessions
+                              WHERE date BETWEEN '20170701' AND '20170801'""").iloc[0]
+    assert list(got.decile) == list(range(1, 11))
+    assert list(got.n_sessions) == [n // 10 + (i < n % 10) for i in range(10)]
+    assert got.n_purchases.sum() == bought
+    assert (got.max_probability[1:].to_numpy() <= got.min_probability[:-1].to_numpy()).all()
+    assert abs((got.lift * got.n_sessions).sum() / n - 1) < 1e-9

@@ -68,3 +68,18 @@ def test_upsampled_logistic_report(spark, sf01):
     n = duck(sf01, "SELECT count(*) c FROM video_claims WHERE COLUMNS(*) IS NOT NULL").c[0]
     assert got.support.sum() == round(0.25 * n)
     assert ((got[["precision", "recall", "f1"]] >= 0) & (got[["precision", "recall", "f1"]] <= 1)).all().all()
+
+
+def test_claim_status_classifier(spark, sf01, tmp_path):
+    got = v.claim_status_classifier(spark, sf01, str(tmp_path / "report")).toPandas().set_index("row_num")
+    want = duck(sf01, """SELECT row_num, claim_status FROM video_claims
+                         WHERE COLUMNS(* EXCLUDE claim_status) IS NOT NULL""").set_index("row_num").claim_status
+    assert set(got.index) == set(want.index)
+    labelled = want[want.isin(["claim", "opinion"])]
+    test = got[got.part == "test"]
+    assert len(test) == math.ceil(len(labelled) / 4) and set(test.index) <= set(labelled.index)
+    assert (got.part == "new").sum() == len(want) - len(labelled)
+    assert ((got.claim_probability >= 0.5) == (got.predicted_status == "claim")).all()
+    right = (test.predicted_status == labelled[test.index]).mean()
+    assert right >= 0.95
+    assert abs(spark.read.json(str(tmp_path / "report")).first().accuracy - right) < 1e-9

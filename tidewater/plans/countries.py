@@ -278,7 +278,7 @@ def height_qq_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     res = materialize(height_ols_residuals(spark, sf_dir).select("residual"))
     stats = res.agg(F.count(F.lit(1)).alias("n"), F.avg("residual").alias("m"),
                     F.stddev_samp("residual").alias("sd"))
-    ranked = global_row_number(res, ["residual"], "i")
+    ranked = global_row_number(res, ["residual"], "i").withColumn("i", F.col("i").cast("int"))
     pts = attach_group_stats(ranked, stats, [])
     theo = norm_ppf_col((F.col("i") - 0.5) / F.col("n"))
     return pts.select("i", theo.alias("theoretical"), F.col("residual").alias("sample"),

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import models as M
 from tidewater.operators.evaluation import log_loss_col, metric_cols, roc_auc
-from tidewater.operators.joins import attach_group_stats
+from tidewater.operators.joins import attach_group_stats, materialize
+from tidewater.operators.ranking import global_row_number
 from tidewater.operators.sampling import assign_parts
 from tidewater.session import shared_root
 from tidewater.sources.tables import read_table, scan_shards
@@ -145,6 +146,28 @@ def predicted_purchases_by_visitor(spark: SparkSession, sf_dir: str, k: int = 10
             .orderBy(F.desc("total_predicted_purchases"), "fullVisitorId").limit(k))
 
 
+def purchase_score_lift(spark: SparkSession, sf_dir: str, groups: int = 10) -> DataFrame:
+    """Actual purchases in each tenth of the scored sessions, highest probability first.
+
+    Group sizes differ by at most one, larger groups first; ``lift`` is a group's purchase
+    rate over that of all scored sessions, NULL when nothing was bought at all.
+    """
+    scored = scored_sessions(spark, sf_dir).select((-F.col("prob")).alias("order"), "prob", "label")
+    # Many sessions share one probability: an id of their own spreads them over partitions.
+    scored = materialize(scored.withColumn("tie", F.monotonically_increasing_id()))
+    n, bought = scored.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    size, larger = divmod(n, groups)
+    place = F.col("i") - 1
+    ranked = global_row_number(scored, ["order", "tie"]).withColumn("decile", F.when(
+        place < larger * (size + 1), F.floor(place / (size + 1))).otherwise(
+        larger + F.floor((place - larger * (size + 1)) / max(size, 1))).cast("int") + 1)
+    found = ranked.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("n_sessions"), F.sum("label").cast("bigint").alias("n_purchases"),
+        F.min("prob").alias("min_probability"), F.max("prob").alias("max_probability"))
+    rate = F.col("n_purchases") / F.col("n_sessions")
+    return found.withColumn("lift", rate / F.lit(bought / n) if bought else F.lit(None).cast("double"))
+
+
 def session_hits_flat(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per hit with its page; empty or NULL hit arrays give no rows."""
     s = sessions(spark, sf_dir).select("fullVisitorId", "visitId", "date", F.explode("hits").alias("h"))

@@ -13,10 +13,11 @@ from tidewater.operators import models as M
 from tidewater.operators.cleaning import cap_upper_fences
 from tidewater.operators.inference import welch_ttest
 from tidewater.operators.profiling import corr_matrix, null_counts
-from tidewater.operators.evaluation import classification_report
+from tidewater.operators.evaluation import binary_metrics, classification_report
 from tidewater.operators.joins import attach_group_stats, join_null_safe, materialize
 from tidewater.operators.quantiles import group_quantiles
-from tidewater.operators.sampling import assign_parts, upsample_minority
+from tidewater.operators.sampling import assign_parts, rank_within_class, upsample_minority
+from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table
 
 COUNTS = ["video_view_count", "video_like_count", "video_share_count", "video_download_count",
@@ -133,6 +134,39 @@ def verified_upsampled_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
+def claim_status_classifier(spark: SparkSession, sf_dir: str, report_path: str | None = None) -> DataFrame:
+    """Claim probability of every video, learnt from those labelled claim or opinion.
+
+    Videos that lack anything but their status are left out. A quarter of the labelled
+    ones, rounded up, is held out as part 'test'; videos without a status are part 'new'.
+    Accuracy, precision, recall and F1 on the test part are written as one JSON row to
+    ``report_path``, or to a new folder under the session's shared one.
+    """
+    v = videos(spark, sf_dir)
+    v = v.na.drop(subset=[c for c in v.columns if c != "claim_status"])
+    labelled = F.coalesce(F.col("claim_status").isin("claim", "opinion"), F.lit(False))
+    ranked = rank_within_class(v.withColumn("labelled", labelled), "labelled", ["row_num"], SEED)
+    # Counts have long right tails, so the model reads their logarithms.
+    logs = [F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"log_{c}") for c in COUNTS]
+    v = materialize(ranked.select(
+        "row_num", *logs, "video_duration_sec", F.char_length("video_transcription_text").alias("text_length"),
+        (F.col("verified_status") == "verified").cast("int").alias("verified"),
+        (F.col("author_ban_status") == "active").cast("int").alias("active"),
+        F.coalesce(F.col("claim_status") == "claim", F.lit(False)).cast("int").alias("y"),
+        F.when(~F.col("labelled"), "new").when(F.col("__rank") <= F.ceil(F.col("__class_n") / 4), "test")
+        .otherwise("train").alias("part")))
+    feats = [c for c in v.columns if c not in ("row_num", "y", "part")]
+    data = M.assemble(v, feats, "y", keep=["row_num", "part"])
+    train, n = M.persist_sized(data.where("part = 'train'"))
+    model = M.make_estimator(M.Candidate("logistic", {"C": 1.0}), n_rows=n).fit(train)
+    train.unpersist()
+    scored = M.with_probability(model.transform(data))
+    report = binary_metrics(scored.where("part = 'test'").withColumn("y", F.col("label").cast("int")), "y", "predicted_label")
+    report.select("accuracy", "precision", "recall", "f1").write.json(report_path or fresh_dir(spark, "claim-status-report"))
+    return scored.select("row_num", "part", F.col("prob").alias("claim_probability"),
+                         F.when(F.col("predicted_label") == 1, "claim").otherwise("opinion").alias("predicted_status"))
+
+
 # DuckDB SQL stating what the exact jobs of this module return; the tests compare with it.
 VIDEO_NULL_COUNTS_SQL = """
 SELECT "column", n_null, n_rows FROM (
