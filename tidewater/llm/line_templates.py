@@ -4,6 +4,9 @@ Lines go down a tree of fixed depth: by their number of tokens, then by their fi
 tokens, where a token with a digit counts as a variable field. In a leaf, lines that agree
 with the most common one at half of their tokens or more share its template; the fields
 where they differ are variable too. A template found in enough documents is boilerplate.
+Short lines have too few tokens for a template and count only with equal lines. A long
+line is a copied passage as soon as two texts share it; one of them keeps it, so that no
+passage is lost.
 Everything is a Spark expression or join, and only leaves that recur are looked into.
 """
 
@@ -32,26 +35,42 @@ def _leaf(line: Column, depth: int) -> Column:
     return F.xxhash64(_blanks(line), _masked(F.substring_index(line, " ", depth)))
 
 
+def _groups(line: Column, depth: int, min_tokens: int, long_tokens: int) -> Column:
+    """What a line is counted under: its leaf, or itself if it is short; as a passage, too, if it is long."""
+    itself = F.xxhash64(line)
+    leaf = F.when(_blanks(line) < min_tokens - 1, itself).otherwise(_leaf(line, depth))
+    both = F.array(F.struct(F.lit(False).alias("passage"), leaf.alias("leaf")),
+                   F.struct(F.lit(True).alias("passage"), itself.alias("leaf")))
+    return F.slice(both, 1, F.when(_blanks(line) >= long_tokens - 1, 2).otherwise(1))
+
+
 def drop_template_lines(df: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 10,
-                        min_tokens: int = 4, depth: int = 3, likeness: float = 0.5) -> DataFrame:
+                        min_tokens: int = 4, depth: int = 3, likeness: float = 0.5, long_tokens: int = 50) -> DataFrame:
     """Every row with its text less the lines whose template occurs in ``min_docs`` or more
     different documents, and with ``n_lines`` and ``n_dropped``.
 
-    Lines end at newlines, tokens at single blanks; lines of fewer than ``min_tokens``
-    tokens always stay. A null text stays null with no lines, an empty one has one empty
+    Lines end at newlines, tokens at single blanks. Lines of fewer than ``min_tokens``
+    tokens count only with equal lines; blank lines always stay. Of different texts that
+    share a line of ``long_tokens`` or more tokens, at most one keeps it. A null text stays null with no lines, an empty one has one empty
     line. Repeated rows count as one document and are all cleaned. Input columns named
     like the two new ones are replaced.
     """
     rows = without(df, OUTPUTS).withColumn("__row", F.xxhash64(key, text))
     lines = F.split(F.col(text), "\n", -1)
-    long_lines = F.filter(lines, lambda x: _blanks(x) >= min_tokens - 1)
-    leaves = rows.select(F.explode(F.array_distinct(F.transform(long_lines, lambda x: _leaf(x, depth)))).alias("leaf"))
-    common = stored(leaves.groupBy("leaf").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= min_docs)
-                    .select("leaf"), "common-leaves")
-
-    each = rows.select("__row", F.posexplode(lines).alias("at", "line")).where(_blanks(F.col("line")) >= min_tokens - 1)
-    found = stored(each.withColumn("leaf", _leaf(F.col("line"), depth)).join(bounded_broadcast(common), "leaf")
-                   .select("__row", "at", "leaf", _masked(F.col("line")).alias("line")), "template-lines")
+    words = F.filter(lines, lambda x: F.trim(x) != "")
+    groups = F.flatten(F.transform(words, lambda x: _groups(x, depth, min_tokens, long_tokens)))
+    counted = rows.select(F.xxhash64(text).alias("words"), F.explode(F.array_distinct(groups)).alias("group")).select("words", "group.*")
+    common = stored(counted.groupBy("passage", "leaf").agg(F.count(F.lit(1)).alias("docs"), F.min("words").alias("keeper"),
+                                                           F.max("words").alias("other"))
+                    .where(F.when(F.col("passage"), F.col("keeper") != F.col("other")).otherwise(F.col("docs") >= min_docs))
+                    .select("passage", "leaf", "keeper"), "common-leaves")
+
+    each = (rows.select("__row", F.xxhash64(text).alias("words"), F.posexplode(lines).alias("at", "line")).where(F.trim("line") != "")
+            .select("*", F.explode(_groups(F.col("line"), depth, min_tokens, long_tokens)).alias("group")))
+    met = stored(each.select("__row", "words", "at", "line", "group.*").join(bounded_broadcast(common), ["passage", "leaf"])
+                 .where(~F.col("passage") | (F.col("words") != F.col("keeper")))
+                 .select("__row", "at", "passage", "leaf", F.when(~F.col("passage"), _masked(F.col("line"))).alias("line")), "template-lines")
+    found = met.where(~F.col("passage")).drop("passage")
     forms = found.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"))
     usual = forms.groupBy("leaf").agg(F.max(F.struct("n", "line"))["line"].alias("usual"))
     same = F.zip_with(F.split("line", " ", -1), F.split("usual", " ", -1), lambda a, b: (a == b).cast("int"))
@@ -62,7 +81,8 @@ def drop_template_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
     recurring = (placed.select("template", "__row").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("docs"))
                  .where(F.col("docs") >= min_docs).select("template"))
     # The list is as long as the document has lines, never longer.
-    dropped = placed.join(recurring, "template").groupBy("__row").agg(F.collect_set("at").alias("__dropped"))
+    boilerplate = placed.join(recurring, "template").select("__row", "at").union(met.where("passage").select("__row", "at"))
+    dropped = boilerplate.groupBy("__row").agg(F.collect_set("at").alias("__dropped"))
 
     kept = F.filter(lines, lambda x, i: ~F.array_contains("__dropped", i))
     cleaned = rows.join(dropped, "__row", "left")
