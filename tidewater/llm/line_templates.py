@@ -3,7 +3,8 @@
 Lines go down a tree of fixed depth: by their number of tokens, then by their first
 tokens, where a token with a digit counts as a variable field. In a leaf, lines that agree
 with the most common one at half of their tokens or more share its template; the fields
-where they differ are variable too. A template found in enough documents is boilerplate.
+where they differ are variable too. The lines left over are matched again, until none of
+them can lead a template that recurs. A template found in enough documents is boilerplate.
 Short lines have too few tokens for a template and count only with equal lines. A long
 line is a copied passage as soon as two texts share it; one of them keeps it, so that no
 passage is lost.
@@ -12,13 +13,16 @@ Everything is a Spark expression or join, and only leaves that recur are looked
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import stored, without
 from tidewater.operators.joins import bounded_broadcast
 
 FIELD = "<*>"
+LEADERS = 64  # lines of a leaf that are tried at once as templates, after the most common one
 OUTPUTS = ("n_lines", "n_dropped")
 
 
@@ -44,6 +48,48 @@ def _groups(line: Column, depth: int, min_tokens: int, long_tokens: int) -> Colu
     return F.slice(both, 1, F.when(_blanks(line) >= long_tokens - 1, 2).otherwise(1))
 
 
+def _templates(forms: DataFrame, min_docs: int, likeness: float) -> DataFrame:
+    """The template, named by its most common line, of each line (``leaf``, ``line``, ``n``)
+    that shares one with lines in ``min_docs`` or more documents."""
+    def alike(tokens: Column) -> Column:
+        same = F.zip_with("tokens", tokens, lambda a, b: (a == b).cast("int"))
+        return F.aggregate(same, F.lit(0), lambda a, b: a + b) >= likeness * F.size("tokens")
+    need = F.greatest(F.ceil(likeness * F.size("others")).cast("int"), F.lit(1))
+    # A line like the leader agrees with it at one place at least besides any need - 1 places.
+    reach = F.aggregate(F.slice("others", need, F.size("others")), F.col("n"), lambda a, b: a + b)
+    left = forms.select("leaf", F.xxhash64("line").alias("form"), "n", F.lit(False).alias("tried"),
+                        F.transform(F.split("line", " ", -1), lambda t: F.xxhash64(t)).alias("tokens"))
+    groups, at_once = [], 1
+    while True:
+        places = left.select("leaf", "form", "n", "tried", F.posexplode("tokens").alias("place", "token"))
+        held = places.groupBy("leaf", "place", "token").agg(F.sum("n").alias("held"))
+        able = (places.where(~F.col("tried")).join(held, ["leaf", "place", "token"]).groupBy("leaf", "form", "n")
+                .agg(F.sort_array(F.collect_list(F.col("held") - F.col("n")), asc=False).alias("others"))
+                .where(reach >= min_docs).select("leaf", "form", "n"))
+        rank = F.row_number().over(Window.partitionBy("leaf").orderBy(F.desc("n"), "form"))
+        first = able.withColumn("rank", rank).where(F.col("rank") <= at_once).select("leaf", "form", "rank")
+        leaders = left.join(first, ["leaf", "form"]).groupBy("leaf").agg(
+            F.sort_array(F.collect_list(F.struct("rank", "form", "tokens"))).alias("leaders"))
+        matched = stored(left.join(leaders, "leaf").select(
+            "leaf", "form", "n", "tokens", (F.col("tried") | F.exists("leaders", lambda x: x["form"] == F.col("form"))).alias("tried"),
+            F.transform(F.filter("leaders", lambda x: alike(x["tokens"])), lambda x: x["form"]).alias("like")), "matched-lines")
+        if matched.isEmpty():
+            break
+        recurring = (matched.select("leaf", "n", F.explode("like").alias("leader")).groupBy("leaf", "leader").agg(F.sum("n").alias("n"))
+                     .where(F.col("n") >= min_docs).groupBy("leaf").agg(F.collect_set("leader").alias("recurring")))
+        # A line goes to the most common leader; what that leaves of other groups is matched again.
+        placed = matched.join(recurring, "leaf", "left").withColumn(
+            "template", F.get(F.filter("like", lambda x: F.array_contains("recurring", x)), F.lit(0)))
+        whole = (placed.where("template is not null").groupBy("leaf", "template").agg(F.sum("n").alias("size"))
+                 .where(F.col("size") >= min_docs).select("leaf", "template", F.lit(True).alias("whole")))
+        placed = stored(placed.join(whole, ["leaf", "template"], "left").select(
+            "leaf", "form", "n", "tokens", F.when(F.col("whole"), F.col("template")).alias("template"),
+            (F.col("tried") & ~F.coalesce(F.array_contains("recurring", F.col("form")), F.lit(False))).alias("tried")), "placed-lines")
+        groups.append(placed.where("template is not null").select("leaf", "form", "template"))
+        left, at_once = placed.where("template is null").drop("template"), LEADERS
+    return reduce(DataFrame.union, groups, left.select("leaf", "form", F.col("form").alias("template")).limit(0))
+
+
 def drop_template_lines(df: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 10,
                         min_tokens: int = 4, depth: int = 3, likeness: float = 0.5, long_tokens: int = 50) -> DataFrame:
     """Every row with its text less the lines whose template occurs in ``min_docs`` or more
@@ -71,13 +117,11 @@ def drop_template_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
                  .where(~F.col("passage") | (F.col("words") != F.col("keeper")))
                  .select("__row", "at", "passage", "leaf", F.when(~F.col("passage"), _masked(F.col("line"))).alias("line")), "template-lines")
     found = met.where(~F.col("passage")).drop("passage")
-    forms = found.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"))
-    usual = forms.groupBy("leaf").agg(F.max(F.struct("n", "line"))["line"].alias("usual"))
-    same = F.zip_with(F.split("line", " ", -1), F.split("usual", " ", -1), lambda a, b: (a == b).cast("int"))
-    alike = F.aggregate(same, F.lit(0), lambda a, b: a + F.coalesce(b, F.lit(0))) >= likeness * (_blanks(F.col("line")) + 1)
-    grouped = forms.join(usual, "leaf").select("leaf", "line", F.when(alike, F.col("usual")).otherwise(F.col("line")).alias("template"))
-    placed = stored(found.join(grouped, ["leaf", "line"]).select("__row", "at", F.xxhash64("leaf", "template").alias("template")),
-                    "line-templates")
+    found = found.withColumn("form", F.xxhash64("line"))
+    forms = stored(found.select("__row", "leaf", "line").distinct().groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n")), "line-forms")
+    grouped = bounded_broadcast(_templates(forms, min_docs, likeness))
+    placed = stored(found.join(grouped, ["leaf", "form"], "left").select(
+        "__row", "at", F.xxhash64("leaf", F.coalesce("template", "form")).alias("template")), "line-templates")
     recurring = (placed.select("template", "__row").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("docs"))
                  .where(F.col("docs") >= min_docs).select("template"))
     # The list is as long as the document has lines, never longer.
