@@ -2,8 +2,9 @@
 
 Lines go down a tree of fixed depth: by their number of tokens, then by their first
 tokens, where a token with a digit counts as a variable field. In a leaf, lines that agree
-with the most common one at half of their tokens or more share its template; the fields
-where they differ are variable too. The lines left over are matched again, until none of
+with the most common one at half of their further tokens or more share its template; the
+fields where they differ are variable too. The first tokens do not count there, as all
+lines of the leaf have them. The lines left over are matched again, until none of
 them can lead a template that recurs. A template found in enough documents is boilerplate.
 Short lines have too few tokens for a template and count only with equal lines. A long
 line is a copied passage as soon as two texts share it; one of them keeps it, so that no
@@ -48,7 +49,7 @@ def _groups(line: Column, depth: int, min_tokens: int, long_tokens: int) -> Colu
     return F.slice(both, 1, F.when(_blanks(line) >= long_tokens - 1, 2).otherwise(1))
 
 
-def _templates(forms: DataFrame, min_docs: int, likeness: float) -> DataFrame:
+def _templates(forms: DataFrame, min_docs: int, depth: int, likeness: float) -> DataFrame:
     """The template, named by its most common line, of each line (``leaf``, ``line``, ``n``)
     that shares one with lines in ``min_docs`` or more documents."""
     def alike(tokens: Column) -> Column:
@@ -58,7 +59,7 @@ def _templates(forms: DataFrame, min_docs: int, likeness: float) -> DataFrame:
     # A line like the leader agrees with it at one place at least besides any need - 1 places.
     reach = F.aggregate(F.slice("others", need, F.size("others")), F.col("n"), lambda a, b: a + b)
     left = forms.select("leaf", F.xxhash64("line").alias("form"), "n", F.lit(False).alias("tried"),
-                        F.transform(F.split("line", " ", -1), lambda t: F.xxhash64(t)).alias("tokens"))
+                        F.transform(F.slice(F.split("line", " ", -1), depth + 1, 1 << 30), lambda t: F.xxhash64(t)).alias("tokens"))
     groups, at_once = [], 1
     while True:
         places = left.select("leaf", "form", "n", "tried", F.posexplode("tokens").alias("place", "token"))
@@ -119,7 +120,7 @@ def drop_template_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
     found = met.where(~F.col("passage")).drop("passage")
     found = found.withColumn("form", F.xxhash64("line"))
     forms = stored(found.select("__row", "leaf", "line").distinct().groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n")), "line-forms")
-    grouped = bounded_broadcast(_templates(forms, min_docs, likeness))
+    grouped = bounded_broadcast(_templates(forms, min_docs, depth, likeness))
     placed = stored(found.join(grouped, ["leaf", "form"], "left").select(
         "__row", "at", F.xxhash64("leaf", F.coalesce("template", "form")).alias("template")), "line-templates")
     recurring = (placed.select("template", "__row").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("docs"))
