@@ -6,22 +6,31 @@ digests that let a reader check the result without moving the texts again.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.chat_format import format_chats, loss_text, read_back
 from tidewater.llm.common import table
 from tidewater.llm.decontamination import find_leaks
+from tidewater.llm.hard_negatives import hard_negatives
+from tidewater.llm.license_rules import PHRASE
+from tidewater.llm.licenses import confidence, find_licenses
 from tidewater.llm.line_templates import drop_template_lines
 from tidewater.llm.mixing import mix_to_weights
 from tidewater.llm.near_dups import near_duplicates
 from tidewater.llm.personal_data import find_personal_data
+from tidewater.llm.prefix_trie import prefix_trie
 from tidewater.llm.repeats import remove_repeats
 from tidewater.llm.sharding import shard_by_size
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 from tidewater.llm.vector_search import top_products
 
 SHARDS = 40
+IDS_AT_ONCE = 4096
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +89,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def embedding_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth embedding, by integer inner products."""
+    whole = F.transform("embedding", lambda x: F.floor(F.lit(256.0) * x.cast("double")))
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = embeddings.where(finite).select("vec_id", "label", whole.alias("vector"))
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts of rule finds, their digest, and all spans."""
     found = find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
@@ -104,3 +121,49 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere too."""
     found = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses named in every document: how often the fixed phrases stand there, and all labels."""
+    found = find_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    found = found.withColumn("phrases", F.filter("licenses", lambda m: m["kind"] == PHRASE))
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    starts = F.transform("phrases", lambda m: m["start"].cast("long"))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels("phrases").alias("base_labels"), labels("licenses").alias("labels"),
+        confidence(F.col("licenses")).alias("score"))
+
+
+def _listed_digests(ends: DataFrame) -> DataFrame:
+    """Per node, the SHA-256 of the ids that end there, ascending and joined by commas. The
+    ids are joined in pieces first, and the pieces are hashed one after the other."""
+    pieces = ends.groupBy("node", F.floor(F.col("conv_id") / IDS_AT_ONCE).alias("piece")).agg(
+        F.array_join(F.array_sort(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
+    pieces = pieces.select("node.a", "node.b", "piece", "ids").repartition("a", "b").sortWithinPartitions("a", "b", "piece")
+
+    def digest(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        node, sha = None, None
+        for part in parts:
+            out = []
+            for a, b, ids in zip(part["a"], part["b"], part["ids"]):
+                if (a, b) == node:
+                    sha.update(b"," + ids.encode())
+                    continue
+                if node:
+                    out.append((*node, sha.hexdigest()))
+                node, sha = (a, b), hashlib.sha256(ids.encode())
+            yield pd.DataFrame(out, columns=["a", "b", "ends_sha256"])
+        if node:
+            yield pd.DataFrame([(*node, sha.hexdigest())], columns=["a", "b", "ends_sha256"])
+    return pieces.mapInPandas(digest, "a long, b long, ends_sha256 string").select(F.struct("a", "b").alias("node"), "ends_sha256")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every distinct opening of the conversations, with its figures and a digest of those that end there."""
+    nodes, ends = prefix_trie(turns, conversations)
+    return nodes.join(_listed_digests(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
