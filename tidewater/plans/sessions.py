@@ -10,7 +10,6 @@ per hit is not needed.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -82,8 +81,8 @@ MODEL_NAME = "purchase_model"
 
 
 def model_registry(spark: SparkSession, sf_dir: str) -> str:
-    """The registry of saved purchase-model versions for one source folder."""
-    key = hashlib.md5(sf_dir.rstrip("/").encode()).hexdigest()[:12]
+    """The registry of saved purchase-model versions for one training set."""
+    key = content_key(purchase_training_set(spark, sf_dir))
     return f"{shared_root(spark)}/tidewater/registry/models-{key}"
 
 

@@ -62,8 +62,9 @@ def scan_shard_files(spark: SparkSession, prefix: str, lo: str | None = None, hi
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """CSV files with a header row (no index column)."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """CSV files with a header row (no index column); texts keep their white space."""
+    (df.write.mode(mode).option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_text(df: DataFrame, path: str, sep: str = "\t") -> None:

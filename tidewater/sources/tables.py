@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidewater.operators.joins import materialize
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table ``<folder>/<name>.parquet``; columns and filters prune at the scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def content_key(df: DataFrame) -> str:
+    """A short name for a table's content: its rows in any order, each as often as it occurs."""
+    n, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64(*df.columns) % (1 << 40)), F.lit(0))).first()
+    return f"{n}-{total % (1 << 64):016x}"
+
+
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
              sep: str = ",") -> DataFrame:
     """CSV files with a header row; a declared schema binds columns by position.
@@ -27,20 +35,23 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return reader.csv(path)
 
 
-def read_csv_lenient(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
-    """CSV lines read permissively: short lines are padded with NULLs and lines with
-    more fields than the schema are skipped, the way a lenient single-machine reader does.
+CORRUPT = "_corrupt_record"
+
+
+def read_csv_lenient(spark: SparkSession, path: str | list[str], schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """CSV records with missing or surplus fields: (rows, skipped records as text).
 
-    Spark's PERMISSIVE mode keeps both kinds; the raw line is kept in a corrupt-record
-    column, and a line is over-long when it splits into more fields than the schema.
+    Short records are filled up with NULLs; those with more fields than the schema are
+    skipped. Separators and line breaks inside quotes end neither a field nor a record, and
+    a quote inside quotes is doubled. Spark keeps the text of every record that does not fit
+    the schema; its fields are counted after taking out the quoted ones.
     """
-    corrupt = "_corrupt_record"
-    full = StructType(list(schema.fields) + [StructField(corrupt, StringType(), True)])
-    df = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", corrupt).schema(full).csv(path))
-    n_fields = F.size(F.split(F.col(corrupt), ","))
-    keep = F.col(corrupt).isNull() | (n_fields <= len(schema.fields))
-    return df.where(keep).drop(corrupt)
+    full = StructType([*schema.fields, StructField(CORRUPT, StringType(), True)])
+    records = materialize(spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE")
+                          .option("columnNameOfCorruptRecord", CORRUPT).schema(full).csv(path))
+    bare = F.regexp_replace(CORRUPT, r'(^|,)"(?:[^"]|"")*+"', "$1")
+    surplus = F.coalesce(F.regexp_count(bare, F.lit(",")) >= len(schema.fields), F.lit(False))
+    return records.where(~surplus).drop(CORRUPT), records.where(surplus).select(F.col(CORRUPT).alias("record"))
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None,
