@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import materialize
 from tidewater.session import fresh_dir
 from tidewater.sources.files import write_csv
 from tidewater.sources.tables import read_table, read_text
@@ -25,12 +26,17 @@ def protocol_requests_of_files(spark: SparkSession, path: str) -> DataFrame:
     return protocol_requests(read_text(spark, path, None), "value")
 
 
-def requests_by_protocol(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests per protocol of the stored access log. Each run also writes its counts as
-    CSV to a new folder, so a reader of an earlier run's file is never cut off."""
+def requests_by_protocol(spark: SparkSession, folder: str, name: str = "requests_by_protocol") -> DataFrame:
+    """Requests per protocol of the stored access log.
+
+    Each run also writes its counts as CSV and points the catalog table ``name`` at them, in
+    place of those of an earlier run; files that someone is still reading stay."""
+    counts = materialize(protocol_requests(read_table(spark, folder, "access_log")))
     out = fresh_dir(spark, "requests-by-protocol")
-    write_csv(protocol_requests(read_table(spark, folder, "access_log")), out)
-    return spark.read.csv(out, header=True, schema="protocol string, n_requests long")
+    write_csv(counts, out)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} (protocol STRING, n_requests BIGINT) USING csv OPTIONS (header true) LOCATION '{out}'")
+    return counts
 
 
 def industry_company_maxima(spark: SparkSession, folder: str) -> DataFrame:

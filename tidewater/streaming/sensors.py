@@ -13,21 +13,23 @@ Exactly once: a micro-batch replayed after a failure compares itself only with
 earlier batches and overwrites only its own partition, so it rewrites the same
 rows; the checkpoint records which batches are done. Keeping the *first* copy
 needs an order inside a key that Spark's streaming de-duplication does not give,
-hence the per-batch ``min_by`` plus an anti-join with recent history, which a
-publish-time bound (the redelivery horizon) keeps small.
+hence the per-batch ``min_by``. A copy may come back at any time, so the ids of a
+batch are looked up in the whole history: they are broadcast, and the scan of the
+history reads one column and shuffles nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from tidewater.operators.joins import bounded_broadcast, materialize
+
 MESSAGE_SCHEMA = StructType([StructField("message_id", StringType()), StructField("publish_time", TimestampType()),
                              StructField("data", StringType())])
-# How long after a message's first publication a redelivery may still arrive.
-REDELIVERY_HORIZON_S = 3600
 SENSOR_FIELDS = ["latitude", "longitude", "highway", "direction", "lane"]
 
 
@@ -94,14 +96,10 @@ def parse_batch(spark: SparkSession, batch: DataFrame, batch_id: int, parsed_pat
     written over this batch's own partition."""
     first = first_copies_batch(batch)
     if _exists(spark, parsed_path):
-        lo = first.agg(F.min("publish_time")).first()[0]
-        if lo is None:
-            return
-        earlier = (spark.read.parquet(parsed_path)
-                   .where((F.col("batch_id") < batch_id)
-                          & (F.col("publish_time") >= F.lit(lo) - F.expr(f"INTERVAL {REDELIVERY_HORIZON_S} SECONDS")))
-                   .select("message_id"))
-        first = first.join(earlier, "message_id", "left_anti")
+        first = materialize(first)
+        earlier = spark.read.parquet(parsed_path).where(F.col("batch_id") < batch_id).select("message_id")
+        again = earlier.join(bounded_broadcast(first.select("message_id")), "message_id", "left_semi")
+        first = first.join(again, "message_id", "left_anti")
     (parse_messages(first).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
      .parquet(parsed_path))
@@ -155,6 +153,11 @@ def window_table(spark: SparkSession, table_path: str) -> DataFrame:
     return streamed.unionByName(drained.join(streamed.select(*keys), keys, "left_anti"))
 
 
+def _still_open(rows: DataFrame, time_col: str, size: str, mark: dt.datetime | None) -> DataFrame:
+    """Readings that can lie in a window which ends after the final watermark."""
+    return rows if mark is None else rows.where(F.col(time_col) > F.lit(mark) - F.expr(f"INTERVAL {size}"))
+
+
 def _drain(spark: SparkSession, table_path: str, pending: DataFrame, mark) -> None:
     """Append the windows a finished replay left open (end after the final
     watermark) and that the stream has not written."""
@@ -178,9 +181,9 @@ def run_sliding_average_stream(spark: SparkSession, parsed_path: str, table_path
          .trigger(availableNow=True).start(f"{table_path}/stream"))
     q.awaitTermination()
     if drain:
-        pending = sliding_average(readings(spark, parsed_path), size, slide) \
-            .withColumn("ingested_at", F.current_timestamp())
-        _drain(spark, table_path, pending, _final_watermark(q))
+        mark = _final_watermark(q)
+        pending = sliding_average(_still_open(readings(spark, parsed_path), "publish_time", size, mark), size, slide)
+        _drain(spark, table_path, pending.withColumn("ingested_at", F.current_timestamp()), mark)
 
 
 def _final_watermark(q) -> dt.datetime | None:
@@ -212,8 +215,8 @@ def run_event_time_stream(spark: SparkSession, parsed_path: str, table_path: str
     q = (event_time_average(src, size, slide, lateness).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(f"{table_path}/stream"))
     q.awaitTermination()
-    _drain(spark, table_path, event_time_average(readings(spark, parsed_path), size, slide, lateness),
-           _final_watermark(q))
+    mark = _final_watermark(q)
+    _drain(spark, table_path, event_time_average(_still_open(readings(spark, parsed_path), "ts", size, mark), size, slide, lateness), mark)
 
 
 def lag_report(first: DataFrame, threshold_s: float = 5.0) -> DataFrame:
