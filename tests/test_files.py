@@ -22,11 +22,13 @@ def test_typed_csv_load_quarantines(spark, tmp_path):
 
 
 def test_lenient_csv_skips_long_lines(spark, tmp_path):
-    # Made-up lines: one too long, one short (padded with NULL).
-    (tmp_path / "c.csv").write_text("id,name,amount\n1,x,2.0\n2,y,3.0,extra\n3,z\n")
-    got = read_csv_lenient(spark, str(tmp_path / "c.csv"), SCHEMA).orderBy("id").collect()
-    assert [r.id for r in got] == [1, 3] and got[1].amount is None
-    assert read_csv(spark, str(tmp_path / "c.csv")).count() == 3
+    # Made-up lines: one too long, one short (padded with NULL), one short with separators inside quotes.
+    (tmp_path / "c.csv").write_text('id,name,amount\n1,x,2.0\n2,y,3.0,extra\n3,z\n4,"a,b,c"\n')
+    got, skipped = read_csv_lenient(spark, str(tmp_path / "c.csv"), SCHEMA)
+    got = got.orderBy("id").collect()
+    assert [r.id for r in got] == [1, 3, 4] and got[1].amount is None and got[2].name == "a,b,c"
+    assert [r.record for r in skipped.collect()] == ["2,y,3.0,extra"]
+    assert read_csv(spark, str(tmp_path / "c.csv")).count() == 4
 
 
 def test_shard_files_chosen_by_name(spark, tmp_path):

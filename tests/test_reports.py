@@ -34,3 +34,14 @@ def test_employee_profile_equals_pandas(spark, odd_dir):
         counts = raw[c].value_counts()
         assert (got[c]["top"], got[c]["freq"]) == (min(counts[counts == counts.max()].index), counts.max())
     assert got["left"]["top"] is None
+
+
+def test_protocols_keep_white_space_apart(spark, tmp_path):
+    # Made-up log lines; the tab belongs to the second one's protocol.
+    lines = ['a "GET / HTTP/1.1" 200', 'a "GET / HTTP/1.1\t" 200', 'a "GET / http/1.1" 200', "cut"]
+    spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(str(tmp_path / "access_log.parquet"))
+    want = [("HTTP/1.1", 2), ("HTTP/1.1\t", 1), ("None", 1)]
+    for _ in range(2):
+        got = reports.requests_by_protocol(spark, str(tmp_path))
+        assert sorted((str(r.protocol), r.n_requests) for r in got.collect()) == want
+        assert sum(r.n_requests for r in spark.table("requests_by_protocol").collect()) == 4

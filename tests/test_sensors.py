@@ -101,3 +101,18 @@ def test_drained_window_yields_to_stream(spark, tmp_path):
 
 def test_event_time_matches_sql(spark, odd_dir):
     assert_same(p.lane_speed_event_time_avg(spark, odd_dir), odd_dir, p.LANE_SPEED_EVENT_TIME_AVG_SQL)
+
+
+def test_a_copy_from_hours_later_gives_no_second_row(spark, tmp_path):
+    # Made-up messages: the second file repeats an id two hours later, with other data.
+    line = "2024-03-04 10:00:00,1.0,2.0,5,N,1,{}"
+    def deliver(name, *rows):
+        df = spark.createDataFrame([(i, dt.datetime(2024, 3, 4, hour), line.format(speed)) for i, hour, speed in rows], S.MESSAGE_SCHEMA)
+        df.coalesce(1).write.parquet(str(tmp_path / name))
+        (tmp_path / "in" / name).mkdir(parents=True)
+        next((tmp_path / name).glob("part-*")).rename(tmp_path / "in" / name / "sensor_messages.parquet")
+        S.run_parse_stream(spark, str(tmp_path / "in" / "*"), str(tmp_path / "parsed"), str(tmp_path / "cp"))
+    deliver("a", ("m1", 10, 50), ("m2", 10, 51))
+    deliver("b", ("m1", 12, 99), ("m3", 12, 52), ("m3", 13, 98))
+    got = sorted((r.message_id, r.speed) for r in S.readings(spark, str(tmp_path / "parsed")).collect())
+    assert got == [("m1", 50.0), ("m2", 51.0), ("m3", 52.0)]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import seeded_hash
+from tidewater.operators.joins import attach_group_stats
 
 N_BUCKETS = 1024
 
@@ -105,3 +106,15 @@ def sample_n(df: DataFrame, n: int, key_cols: list[str], seed: int) -> DataFrame
     hashes. The limit is the sampling itself; Spark keeps a top-n per task."""
     return df.withColumn("__h", seeded_hash(seed, *key_cols)) \
              .orderBy("__h", *key_cols).limit(n).drop("__h")
+
+
+def sample_per_group(df: DataFrame, n: int, groups: list[str], key_cols: list[str], seed: int) -> DataFrame:
+    """Exactly n rows of each group (all of a smaller one) without replacement, with
+    ``weight``: the group's rows divided by those drawn from it.
+
+    The rows with the smallest seeded hashes are drawn, so the partitioning does not matter.
+    Each task keeps the n smallest of each group it meets, and only those are shuffled."""
+    smallest = Window.partitionBy(*groups).orderBy("__h", *key_cols)
+    drawn = df.withColumn("__h", seeded_hash(seed, *key_cols)).withColumn("__i", F.row_number().over(smallest)).where(F.col("__i") <= n)
+    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n"))
+    return attach_group_stats(drawn, sizes, groups).withColumn("weight", F.col("__n") / F.least("__n", F.lit(n))).drop("__h", "__i", "__n")

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import fresh_dir
@@ -76,6 +76,22 @@ def lane_speeds_as_of(spark: SparkSession, sf_dir: str, as_of: dt.datetime = DEF
     return table.where(F.col("window_end") <= F.lit(as_of)).select("window_start", "window_end", "sensorId", "speed")
 
 
+def congestion_episodes(readings: DataFrame, slow: float = 45) -> DataFrame:
+    """Unbroken runs of readings below ``slow`` per sensor: first and last reading, the next
+    one after them, their number and the lowest speed. Readings of one moment are one."""
+    order = Window.partitionBy("sensor_id").orderBy("ts")
+    moments = readings.groupBy("sensor_id", "ts").agg(F.min("speed").alias("speed"))
+    runs = moments.select("*", F.lead("ts").over(order).alias("next_ts"), F.count_if(F.col("speed") >= slow).over(order).alias("run"))
+    return runs.where(F.col("speed") < slow).groupBy("sensor_id", "run").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.max_by("next_ts", "ts").alias("cleared_ts"),
+        F.count(F.lit(1)).alias("n_readings"), F.min("speed").alias("min_speed")).drop("run")
+
+
+def lane_congestion_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Traffic jams per lane sensor, from the parsed message stream."""
+    return congestion_episodes(parse_sensor_messages(spark, sf_dir))
+
+
 # DuckDB SQL stating what the batch form of the sensor jobs returns; the tests compare with it.
 _FIRST = """(SELECT message_id, arg_min(publish_time, (publish_time, data)) AS publish_time,
     arg_min(data, (publish_time, data)) AS data FROM sensor_messages GROUP BY message_id)"""
@@ -126,3 +142,11 @@ SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, sensor_id
 FROM w WHERE publish_time <= window_start + INTERVAL 60 SECOND + INTERVAL 5 MINUTE
 GROUP BY window_start, sensor_id
 """
+
+LANE_CONGESTION_EPISODES_SQL = f"""
+WITH r AS (SELECT sensor_id, ts, min(speed) AS speed FROM ({PARSE_SENSOR_MESSAGES_SQL}) GROUP BY 1, 2),
+n AS (SELECT *, lead(ts) OVER w AS next_ts, row_number() OVER w - row_number() OVER (PARTITION BY sensor_id, speed < 45 ORDER BY ts) AS run
+      FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY ts))
+SELECT sensor_id, min(ts) AS start_ts, max(ts) AS end_ts, arg_max_null(next_ts, ts) AS cleared_ts, count(*) AS n_readings, min(speed) AS min_speed
+FROM n WHERE speed < 45 GROUP BY sensor_id, run
+"""

@@ -16,7 +16,7 @@ from tidewater.operators.profiling import corr_matrix, null_counts
 from tidewater.operators.evaluation import binary_metrics, classification_report
 from tidewater.operators.joins import attach_group_stats, join_null_safe, materialize
 from tidewater.operators.quantiles import group_quantiles
-from tidewater.operators.sampling import assign_parts, rank_within_class, upsample_minority
+from tidewater.operators.sampling import sample_per_group, assign_parts, rank_within_class, upsample_minority
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table
 
@@ -35,6 +35,14 @@ def complete_videos(spark: SparkSession, sf_dir: str) -> DataFrame:
     return videos(spark, sf_dir).na.drop(how="any")
 
 
+def video_review_sample(spark: SparkSession, sf_dir: str, n: int = 50, seed: int = 42) -> DataFrame:
+    """Videos for a check by hand: ``n`` drawn at random from each pair of claim and ban
+    status, with the weight that projects findings to all videos."""
+    groups = ["claim_status", "author_ban_status"]
+    videos = read_table(spark, sf_dir, "video_claims").select("row_num", *groups, "video_transcription_text")
+    return sample_per_group(videos, n, groups, ["row_num"], seed)
+
+
 def video_null_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """NULLs per column and the row count, from one aggregate unpivoted to rows."""
     return null_counts(videos(spark, sf_dir))

@@ -7,9 +7,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tidewater.sources.warehouse import append_rows, bind_typed
+from tidewater.sources.tables import NO_TEXT
+from tidewater.sources.warehouse import append_rows, bind_typed, ensure_table
 
 
 def load_csv_typed(spark: SparkSession, paths: list[str], schema: StructType, sep: str = ",") -> tuple[DataFrame, DataFrame]:
@@ -23,11 +24,40 @@ def load_csv_typed(spark: SparkSession, paths: list[str], schema: StructType, se
     return bind_typed(raw, schema)
 
 
+#: Types that a stored column may be widened to: old files are still read correctly then.
+WIDENS = {("tinyint", "smallint"), ("tinyint", "int"), ("smallint", "int"), ("int", "bigint"), ("int", "double"), ("float", "double")}
+
+
 def append_csv(spark: SparkSession, table: str, path: str | list[str]) -> DataFrame:
-    """Append CSV rows to an existing table, cast to the table's schema by position;
-    the rows already there stay. Returns the rows that did not fit."""
-    schema = spark.table(table).schema
-    good, bad = load_csv_typed(spark, path if isinstance(path, list) else [path], schema)
+    """Append CSV files whose columns may differ from the table's; returns the rows that
+    don't fit, as text.
+
+    Columns are matched by name, whatever their order. A column that the files lack is NULL
+    in their rows; one that only they have joins the table with the type found in them and
+    is NULL in the old rows. A number type becomes wider where the files need it and the
+    table's files can still be read. The table must be external: its definition is
+    replaced, its files stay as they are.
+    """
+    reader = spark.read.option("header", True).option("escape", '"')
+    found = {f.name.lower(): f for f in reader.option("inferSchema", True).csv(path).schema.fields}
+    text = reader.option("inferSchema", False).option("nullValue", NO_TEXT).csv(path)
+    old = spark.table(table).schema
+    fields = []
+    for f in old.fields:
+        new = found.pop(f.name.lower(), f)
+        wider = (f.dataType.simpleString(), new.dataType.simpleString()) in WIDENS
+        fields.append(StructField(f.name, new.dataType if wider else f.dataType))
+    schema = StructType([*fields, *(StructField(f.name, f.dataType) for f in found.values())])
+    if schema != StructType([StructField(f.name, f.dataType) for f in old.fields]):
+        about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        if about.get("Type") != "EXTERNAL":
+            raise ValueError(f"{table} must be an external table to change its columns")
+        ensure_table(spark, table, schema, about["Location"], replace=True)
+
+    given = {c.lower(): c for c in text.columns}
+    raw = text.select(*[(F.col(f"`{given[f.name.lower()]}`") if f.name.lower() in given else F.lit(None).cast("string")).alias(f.name)
+                        for f in schema.fields])
+    good, bad = bind_typed(raw, schema)
     append_rows(good, table)
     return bad
 

@@ -36,6 +36,8 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
 
 
 CORRUPT = "_corrupt_record"
+#: With any other NULL mark than the empty text, Spark reads "" as a text and nothing as NULL.
+NO_TEXT = "\u0000"
 
 
 def read_csv_lenient(spark: SparkSession, path: str | list[str], schema: StructType) -> tuple[DataFrame, DataFrame]:
@@ -47,8 +49,8 @@ def read_csv_lenient(spark: SparkSession, path: str | list[str], schema: StructT
     the schema; its fields are counted after taking out the quoted ones.
     """
     full = StructType([*schema.fields, StructField(CORRUPT, StringType(), True)])
-    records = materialize(spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE")
-                          .option("columnNameOfCorruptRecord", CORRUPT).schema(full).csv(path))
+    records = materialize(spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", NO_TEXT)
+                          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).schema(full).csv(path))
     bare = F.regexp_replace(CORRUPT, r'(^|,)"(?:[^"]|"")*+"', "$1")
     surplus = F.coalesce(F.regexp_count(bare, F.lit(",")) >= len(schema.fields), F.lit(False))
     return records.where(~surplus).drop(CORRUPT), records.where(surplus).select(F.col(CORRUPT).alias("record"))
