@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.common import stored
 from tidewater.llm.components import components
+from tidewater.llm.hash_filter import HashFilter
 from tidewater.llm.words import UNSPACED, in_chunks, word_hashes
 from tidewater.operators.joins import bounded_broadcast
 
@@ -155,7 +156,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", n_wo
                     F.first("bands").alias("bands")))
     classes = stored(classes, "shingle-sets")
 
-    members = classes.select("set", "n", F.posexplode("bands").alias("i", "band"))
+    # Most bands occur once. Bare hashes are counted first, and only members that pass a
+    # filter of the repeated ones carry their set into a shuffle.
+    repeated = stored(classes.select(F.explode("bands").alias("band")).groupBy("band").agg(F.count(F.lit(1)).alias("m"))
+                      .where("m > 1").select("band"), "repeated-bands")
+    members = classes.withColumn("at", HashFilter(repeated).may_hold_at("bands")).select("set", "n", "bands", F.explode("at").alias("i"))
+    members = members.select("set", "n", "i", F.get("bands", "i").alias("band"))
     # Fingerprints are evenly spread, so the smallest one read from another byte on is a fair
     # draw that needs no column of its own in the shuffle.
     members = members.withColumn("from", 1 + F.col("i") % CENTRES * (16 // CENTRES)).drop("i")
