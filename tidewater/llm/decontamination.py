@@ -5,7 +5,8 @@ whether to move on) embeds edit distance into Hamming distance: after an edit, t
 soon fall into step again. A few sampled steps of a walk make a hash key. Items and
 item-sized windows of documents with an equal key are compared exactly, by the edit
 distance in words between the item and its best place nearby. Walks are repeated until
-edited copies of the items themselves are found often enough.
+edited copies of the items themselves are found often enough. A long item is looked for by
+pieces and compared as a whole; a very short one counts only as an exact copy.
 """
 
 from __future__ import annotations
@@ -24,21 +25,44 @@ from tidewater.llm.words import in_chunks, word_hashes
 LEAKS = "leaks"
 SAMPLED = 3
 FILTER_BITS = 22
+PIECE = 128  # words of the longest window that is looked for
 
 
 @dataclass
 class Walk:
-    """One table of keys: for windows of ``size`` words, keys of all item windows."""
+    """One table of keys: for windows of ``size`` words, keys of all windows of the pieces."""
     size: int
     multipliers: np.ndarray
     steps: np.ndarray
     keys: np.ndarray = None
-    items: np.ndarray = None
-    offsets: np.ndarray = None
-    embedded: np.ndarray = None
+    places: np.ndarray = None
     maybe: np.ndarray = None
 
 
+class Pieces:
+    """The items' words in a row, each piece followed by blanks that no walk leaves."""
+
+    def __init__(self, items: list[np.ndarray]):
+        self.item, self.offset, self.words = [], [], []
+        for i, h in enumerate(items):
+            # Pieces of equal length, the last one at the item's end; a short item is one.
+            n = -(-len(h) // PIECE)
+            for start in np.linspace(0, max(len(h) - PIECE, 0), n).astype(int):
+                self.item.append(i)
+                self.offset.append(start)
+                self.words.append(h[start:start + PIECE])
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        self.first = np.cumsum(self.sizes + PIECE) - self.sizes - PIECE
+        blank = np.zeros(PIECE, np.uint64)
+        self.pool = np.concatenate([x for w in self.words for x in (w, blank)] + [blank])
+        self.item, self.offset = np.array(self.item, np.int64), np.array(self.offset, np.int64)
+
+    def starts(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The item that each place of the pool belongs to, and its word there."""
+        piece = np.searchsorted(self.first, places, side="right") - 1
+        return self.item[piece], self.offset[piece] + places - self.first[piece]
+
+
 def _keys(h: np.ndarray, starts: np.ndarray, walk: Walk) -> np.ndarray:
     """The key of the window at each start: the walk's words at the sampled steps. h needs
     walk.size more words after the last start."""
@@ -64,31 +88,23 @@ def _stride(size: int) -> int:
     return max(size // 4, 1)
 
 
-def _new_walk(size: int, items: list[np.ndarray], random: np.random.Generator) -> Walk:
+def _new_walk(size: int, pieces: Pieces, random: np.random.Generator) -> Walk:
     """A walk is at most three quarters of a window long and documents are probed every
     quarter, so an unedited item always meets itself."""
     length = max(size - _stride(size), 1)
     steps = np.sort(random.choice(length, min(SAMPLED, length), replace=False))
     walk = Walk(size, random.integers(1, 2 ** 63, length, dtype=np.uint64) | np.uint64(1), steps)
-    keys, owner, offset, embedded = [], [], [], []
-    for i, h in enumerate(items):
-        if len(h) and size <= len(h) < 2 * size:
-            at = np.arange(len(h) - length + 1)
-            padded = np.concatenate([h, np.zeros(size, np.uint64)])
-            keys.append(_keys(padded, at, walk))
-            embedded.append(_embed(padded, at, walk))
-            owner.append(np.full(len(at), i))
-            offset.append(at)
-    keys, owner, offset, embedded = (np.concatenate(x) for x in (keys, owner, offset, embedded))
+    own = np.flatnonzero((size <= pieces.sizes) & (pieces.sizes < 2 * size))
+    places = np.concatenate([pieces.first[i] + np.arange(pieces.sizes[i] - length + 1) for i in own])
+    keys = _keys(pieces.pool, places, walk)
     order = np.argsort(keys, kind="stable")
-    walk.keys, walk.items, walk.offsets = keys[order], owner[order], offset[order]
-    walk.embedded = embedded[order]
+    walk.keys, walk.places = keys[order], places[order]
     walk.maybe = np.zeros(1 << FILTER_BITS, bool)
     walk.maybe[keys >> np.uint64(64 - FILTER_BITS)] = True
     return walk
 
 
-def _candidates(h: np.ndarray, walks: list[Walk]) -> np.ndarray:
+def _candidates(h: np.ndarray, walks: list[Walk], pieces: Pieces) -> np.ndarray:
     """Distinct (item, place where it would start) for all windows of h with a known key, in order."""
     found = [np.empty((0, 2), np.int64)]
     padded = np.concatenate([h, np.zeros(max((w.size for w in walks), default=0) + 1, np.uint64)])
@@ -101,9 +117,10 @@ def _candidates(h: np.ndarray, walks: list[Walk]) -> np.ndarray:
         at = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
         # Windows of one item agree at most steps of the walk, chance matches only where sampled.
         own = np.repeat(np.arange(len(hit)), many)
-        near = (_embed(padded, starts[hit], walk)[own] == walk.embedded[at]).mean(axis=1) >= 0.5
+        near = (_embed(padded, starts[hit], walk)[own] == _embed(pieces.pool, walk.places[at], walk)).mean(axis=1) >= 0.5
         at, own = at[near], own[near]
-        found.append(np.stack([walk.items[at], starts[hit[own]] - walk.offsets[at]], axis=1))
+        item, word = pieces.starts(walk.places[at])
+        found.append(np.stack([item, starts[hit[own]] - word], axis=1))
     return np.unique(np.concatenate(found), axis=0)
 
 
@@ -126,39 +143,57 @@ def _edited(item: np.ndarray, edits: int, random: np.random.Generator) -> np.nda
     return np.array(out, np.uint64)
 
 
-def _plan(items: list[np.ndarray], similarity: float, recall: float, most: int = 12) -> list[Walk]:
-    """Walks for each size class of items, until edited copies at the limit are found."""
+def _plan(pieces: Pieces, similarity: float, recall: float) -> list[Walk]:
+    """Walks for each size class of pieces, until edited copies at the limit are found."""
     random, walks = np.random.Generator(np.random.PCG64(11)), []
-    for size in sorted({1 << (len(h).bit_length() - 1) for h in items if len(h)}):
-        own = [i for i, h in enumerate(items) if size <= len(h) < 2 * size]
-        tried = [(i, np.concatenate([np.zeros(random.integers(2 * size), np.uint64),
-                                     _edited(items[i], int(len(items[i]) * (1 - similarity) + 1e-9), random)]))
-                 for i in (own * 200)[:200]]
+    for size in sorted({1 << (int(n).bit_length() - 1) for n in pieces.sizes}):
+        own = np.flatnonzero((size <= pieces.sizes) & (pieces.sizes < 2 * size))
+        tried = [(pieces.item[i], np.concatenate([np.zeros(random.integers(2 * size), np.uint64),
+                                                  _edited(pieces.words[i], int(pieces.sizes[i] * (1 - similarity) + 1e-9), random)]))
+                 for i in np.resize(own, 200)]
         missed, mine = tried, []
-        while len(mine) < most and (not mine or len(missed) > (1 - recall) * len(tried)):
-            walk = _new_walk(size, items, random)
-            missed = [(i, h) for i, h in missed if i not in _candidates(h, [walk])[:, 0]]
+        while not mine or len(missed) > (1 - recall) * len(tried):
+            walk = _new_walk(size, pieces, random)
+            missed = [(i, h) for i, h in missed if i not in _candidates(h, [walk], pieces)[:, 0]]
             mine.append(walk)
         walks += mine
     return walks
 
 
+def _run_keys(h: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each run of n words."""
+    key = np.zeros(max(len(h) - n + 1, 0), np.uint64)
+    for j in range(n):
+        key = (key ^ (key >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + h[j:j + len(key)]
+    return key
+
+
+def _exact(h: np.ndarray, short: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int]]:
+    """(item, first word) of every exact copy of a short item."""
+    for n, (keys, owners) in short.items():
+        found = _run_keys(h, n)
+        for at in np.flatnonzero(np.isin(found, keys)):
+            for i in owners[keys == found[at]]:
+                yield int(i), int(at)
+
+
 def find_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                item_text: str = "text", similarity: float = 0.8, recall: float = 0.95, min_words: int = 8,
-               block: int = 20_000) -> DataFrame:
+               block: int = 1 << 24) -> DataFrame:
     """Every row with ``leaks``: an array of {item, edits, words, start} for each benchmark
     item found in its whole text with at most ``(1 - similarity) * words`` word edits.
 
     Words are compared without case and punctuation. Items of fewer than ``min_words``
-    words say too little to prove a leak and are not searched; neither are items with a
-    null id or text. Null and empty texts hold no leak; repeated rows each get theirs. A
-    benchmark of more than ``block`` items is searched in blocks of about that many, so
-    what is broadcast stays bounded. An input column named leaks is replaced.
+    words count only as exact copies, since a few edits would make them anything. Items
+    with a null id or text, or without words, are not searched. Null and empty texts hold
+    no leak; repeated rows each get theirs. A benchmark of more than ``block`` characters
+    is searched in blocks of about that many, each with an index in proportion to its
+    length. An input column named leaks is replaced.
     """
     df = without(df, [LEAKS])
     spark = df.sparkSession
     wanted = benchmark.select(F.col(item).cast("long").alias("id"), F.col(item_text).alias("text")).dropna()
-    blocks = max(1, -(-wanted.count() // block))
+    blocks = max(1, -(-wanted.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // block))
     found = []
     for b in range(blocks):
         rows = wanted.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).distinct().orderBy("id", "text").toPandas()
@@ -171,16 +206,24 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", item: st
 
 
 def _search(spark, rows: pd.DataFrame, similarity: float, recall: float, min_words: int):
-    hashed = [h if len(h) >= min_words else h[:0] for h in (word_hashes([t])[0] for t in rows["text"])]
-    held = spark.sparkContext.broadcast((rows["id"].to_numpy(np.int64), hashed, _plan(hashed, similarity, recall)))
+    hashed = [word_hashes([t])[0] for t in rows["text"]]
+    pieces = Pieces([h if len(h) >= min_words else h[:0] for h in hashed])
+    short = {}
+    for n in {len(h) for h in hashed if 0 < len(h) < min_words}:
+        owners = np.array([i for i, h in enumerate(hashed) if len(h) == n])
+        short[n] = np.array([_run_keys(hashed[i], n)[0] for i in owners]), owners
+    held = spark.sparkContext.broadcast((rows["id"].to_numpy(np.int64), hashed, pieces, short, _plan(pieces, similarity, recall)))
 
     def in_texts(h: np.ndarray, ends: np.ndarray) -> list[tuple]:
         """(text, item, edits, start) of every leak."""
-        ids, items, walks = held.value
+        ids, items, pieces, short, walks = held.value
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        near = _candidates(h, walks)
-        if not len(near):
-            return []
+        for i, at in _exact(h, short):
+            doc = int(np.searchsorted(ends, at, side="right"))
+            first = int(ends[doc - 1]) if doc else 0
+            if at + len(items[i]) <= ends[doc]:
+                best[doc, i] = min(best.get((doc, i), (0, at - first)), (0, at - first))
+        near = _candidates(h, walks, pieces)
         # Candidates of one item that start close together are one place to look at.
         sizes = np.array([len(x) for x in items])
         new = np.flatnonzero((np.diff(near[:, 0], prepend=-1) != 0) | (np.diff(near[:, 1], prepend=0) > sizes[near[:, 0]] // 2))
@@ -202,7 +245,7 @@ def _search(spark, rows: pd.DataFrame, similarity: float, recall: float, min_wor
 
     @F.pandas_udf("item array<long>, edits array<int>, words array<int>, start array<long>")
     def search(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ids, items, _ = held.value
+        ids, items, *_ = held.value
         for texts in parts:
             out = [([], [], [], []) for _ in range(len(texts))]
             for first, h, ends in in_chunks(texts):
