@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import stored, without
+from tidewater.llm.hash_filter import HashFilter
 from tidewater.llm.words import BASE, DOWN, UP, VALUES, mix, powers
 from tidewater.operators.joins import bounded_broadcast
 
@@ -152,7 +153,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     runs = stored(source.mapInPandas(cut, "row long, start int, n int, least long, content long, own boolean"),
                   "window-runs")
     often = runs.groupBy("least").agg(F.count(F.lit(1)).alias("k"), F.max("own").alias("own")).where("k > 1 or own").select("least")
-    met = stored(runs.join(often, "least"), "met-runs")
+    often = stored(often, "repeated-hashes")
+    # Most runs are left out before the join: it sorts only those that pass a filter.
+    met = stored(runs.where(HashFilter(often).may_hold("least")).join(often, "least"), "met-runs")
     kinds = stored(met.groupBy("least", "content").agg(F.count(F.lit(1)).alias("times"), F.max("own").alias("own"),
                                                              F.min(F.struct("row", "start", "n")).alias("one")), "run-contents")
     several = (kinds.groupBy("least").agg(F.count(F.lit(1)).alias("k"), F.max("own").alias("own"))
