@@ -24,7 +24,7 @@ from tidewater.operators.joins import attach_group_stats, materialize
 from tidewater.operators.ranking import global_row_number
 from tidewater.operators.sampling import assign_parts
 from tidewater.session import shared_root
-from tidewater.sources.tables import read_table, scan_shards
+from tidewater.sources.tables import content_key, read_table, scan_shards
 
 TRAIN_RANGE = ("20160801", "20170631")
 SCORE_RANGE = ("20170701", "20170801")
