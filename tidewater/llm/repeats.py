@@ -7,6 +7,9 @@ repeated, unless they repeat themselves. Equal runs are counted; where different
 of them is searched breadth first: intervals are extended backwards, which yields the
 common prefixes of neighbouring suffixes by increasing length, and the search stops at
 ``length``. Suffixes whose prefix is still open then are the repeated ones.
+
+A passage that very many texts share in different surroundings gives one run per text, all
+under one hash. Where such runs outgrow a search, their windows are counted by Spark instead.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import stored, without
@@ -30,6 +33,14 @@ BUCKET_BYTES = 1 << 20
 OUTPUTS = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sum of a polynomial hash, and the factors that make differences of it
+    independent of their place."""
+    up, down = (UP, DOWN) if len(data) < len(UP) else (
+        powers(BASE, len(data) + 1), powers(pow(BASE, -1, 1 << 64), len(data) + 1))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUES[data] * up[:len(data)], dtype=np.uint64)]), down
+
+
 def window_runs(texts: list[bytes], length: int) -> pd.DataFrame:
     """Runs of windows with the same smallest hash: text number, first byte, number of
     windows, that hash, a hash of the bytes the run covers, and whether the run may repeat
@@ -39,9 +50,7 @@ def window_runs(texts: list[bytes], length: int) -> pd.DataFrame:
     n = len(data) - length + 1
     if n <= 0:
         return pd.DataFrame({c: np.empty(0, np.int64) for c in ("i", "start", "n", "least", "content", "own")})
-    up, down = (UP, DOWN) if len(data) < len(UP) else (
-        powers(BASE, len(data) + 1), powers(pow(BASE, -1, 1 << 64), len(data) + 1))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUES[data] * up[:len(data)], dtype=np.uint64)])
+    total, down = _sums(data)
     short = min(SHORT, length)
     strings = least = mix((total[short:] - total[:-short]) * down[:len(data) - short + 1])
     width, wide = 1, length - short + 1
@@ -128,12 +137,37 @@ def _search(length: int):
     return search
 
 
-def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
+def _counted(strings: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of strings, as ``_search`` gives them, by counting the windows' hashes."""
+    def windows(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for _, some in part.groupby(part["bytes"].str.len().cumsum() // BUCKET_BYTES):
+                total, down = _sums(np.frombuffer(b"".join(some["bytes"]), np.uint8))
+                size = some["bytes"].str.len().to_numpy()
+                n = size - length + 1
+                skip = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                at = skip + np.repeat(np.cumsum(size) - size, n)
+                out = some[["least", "content", "times"]].loc[some.index.repeat(n)]
+                yield out.assign(skip=skip, window=mix((total[at + length] - total[at]) * down[at]).view(np.int64))
+
+    found = strings.mapInPandas(windows, "least long, content long, times long, skip int, window long")
+    again = found.groupBy("least", "window").agg(F.sum("times").alias("k")).where("k > 1").select("least", "window")
+    # One passage has few repeated windows, however many texts share it.
+    hits = found.join(bounded_broadcast(stored(again, "repeated-windows")), ["least", "window"])
+    before = F.row_number().over(Window.partitionBy("least", "content").orderBy("skip"))
+    return (hits.select("least", "content", "skip", (F.col("skip") - before).alias("run"))
+            .groupBy("least", "content", "run").agg(F.min("skip").alias("skip"), F.count(F.lit(1)).cast("int").alias("m"))
+            .select("least", "content", "skip", "m"))
+
+
+def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200,
+                   bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Every row with ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``kept_sha256`` (of the UTF-8 bytes left), judged on the whole input.
 
     Matches never cross texts. A null text counts as empty; repeated rows repeat each
-    other. Input columns named like the new ones are replaced.
+    other. Input columns named like the new ones are replaced. One search takes about
+    ``bucket_bytes``.
     """
     rows = without(df, OUTPUTS).withColumn("__row", F.xxhash64(key, text))
 
@@ -169,10 +203,14 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
         F.explode("runs").alias("r"), raw.alias("raw")).select(
         "r.least", "r.content", "r.times", F.substring("raw", F.col("r.start") + 1, F.col("r.n") + length - 1).alias("bytes"))
     strings = stored(strings.groupBy("least", "content").agg(F.first("times").alias("times"), F.first("bytes").alias("bytes")), "strings")
-    size = strings.agg(F.coalesce(F.sum(F.octet_length("bytes")), F.lit(0))).first()[0]
-    buckets = max(1, -(-size // BUCKET_BYTES))
-    again = (strings.withColumn("b", F.pmod(F.xxhash64("least"), F.lit(buckets))).repartition(buckets, "b").groupBy("b")
+    sizes = strings.groupBy("least").agg(F.sum(F.octet_length("bytes")).alias("size"))
+    crowded = bounded_broadcast(stored(sizes.where(F.col("size") > bucket_bytes).select("least"), "crowded-hashes"))
+    searched = strings.join(crowded, "least", "left_anti")
+    size = searched.agg(F.coalesce(F.sum(F.octet_length("bytes")), F.lit(0))).first()[0]
+    buckets = max(1, -(-size // bucket_bytes))
+    again = (searched.withColumn("b", F.pmod(F.xxhash64("least"), F.lit(buckets))).repartition(buckets, "b").groupBy("b")
              .applyInPandas(_search(length), "least long, content long, skip int, m int"))
+    again = again.union(_counted(strings.join(crowded, "least"), length))
     partly = met.join(stored(again, "repeated-parts"), ["least", "content"]).select(
         "row", (F.col("start") + F.col("skip")).alias("a"), (F.col("start") + F.col("skip") + F.col("m") + length - 1).alias("b"))
     alone = kinds.where("times > 1").join(several, "least", "left_anti").select("least", "content")
