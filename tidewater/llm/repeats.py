@@ -203,14 +203,14 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
         F.explode("runs").alias("r"), raw.alias("raw")).select(
         "r.least", "r.content", "r.times", F.substring("raw", F.col("r.start") + 1, F.col("r.n") + length - 1).alias("bytes"))
     strings = stored(strings.groupBy("least", "content").agg(F.first("times").alias("times"), F.first("bytes").alias("bytes")), "strings")
-    sizes = strings.groupBy("least").agg(F.sum(F.octet_length("bytes")).alias("size"))
-    crowded = bounded_broadcast(stored(sizes.where(F.col("size") > bucket_bytes).select("least"), "crowded-hashes"))
-    searched = strings.join(crowded, "least", "left_anti")
-    size = searched.agg(F.coalesce(F.sum(F.octet_length("bytes")), F.lit(0))).first()[0]
+    sizes = stored(strings.groupBy("least").agg(F.sum(F.octet_length("bytes")).alias("size")), "run-sizes")
+    # A few others may pass the filter: counting suits any hash whose strings all come along.
+    crowded = HashFilter(sizes.where(F.col("size") > bucket_bytes).select("least")).may_hold("least")
+    size = sizes.agg(F.coalesce(F.sum(F.when(F.col("size") <= bucket_bytes, F.col("size"))), F.lit(0))).first()[0]
     buckets = max(1, -(-size // bucket_bytes))
-    again = (searched.withColumn("b", F.pmod(F.xxhash64("least"), F.lit(buckets))).repartition(buckets, "b").groupBy("b")
-             .applyInPandas(_search(length), "least long, content long, skip int, m int"))
-    again = again.union(_counted(strings.join(crowded, "least"), length))
+    again = (strings.where(~crowded).withColumn("b", F.pmod(F.xxhash64("least"), F.lit(buckets))).repartition(buckets, "b")
+             .groupBy("b").applyInPandas(_search(length), "least long, content long, skip int, m int"))
+    again = again.union(_counted(strings.where(crowded), length))
     partly = met.join(stored(again, "repeated-parts"), ["least", "content"]).select(
         "row", (F.col("start") + F.col("skip")).alias("a"), (F.col("start") + F.col("skip") + F.col("m") + length - 1).alias("b"))
     alone = kinds.where("times > 1").join(several, "least", "left_anti").select("least", "content")
