@@ -11,6 +11,12 @@ def test_rain_table_matches_sql(spark, odd_dir):
     assert_same(rain.rain_days_partitioned_load(spark, odd_dir), odd_dir, rain.RAIN_DAYS_PARTITIONED_LOAD_SQL)
 
 
+def test_rainiest_day_matches_sql_and_reads_one_partition(spark, odd_dir):
+    got = rain.stations_on_rainiest_day(spark, odd_dir)
+    assert_same(got, odd_dir, rain.STATIONS_ON_RAINIEST_DAY_SQL)
+    assert "PartitionFilters: [isnotnull(date" in got._jdf.queryExecution().toString()
+
+
 def test_expire_drops_old_days(spark):
     rows = [(dt.date(2024, 12, 30), "A", 1.0), (dt.date(2024, 10, 1), "A", 2.0), (dt.date(2024, 11, 2), "B", 3.0)]
     df = spark.createDataFrame(rows, "date date, station_name string, prcp double")

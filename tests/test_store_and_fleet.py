@@ -14,6 +14,11 @@ def test_job_matches_its_sql(spark, odd_dir, module, job):
     assert_same(getattr(module, job)(spark, odd_dir), odd_dir, getattr(module, f"{job.upper()}_SQL"))
 
 
+def test_visitor_profiles_match_their_sql(spark, odd_dir):
+    got = store.visitor_profiles(spark, odd_dir).select("*", "place.*").drop("place")
+    assert_same(got, odd_dir, store.VISITOR_PROFILES_SQL)
+
+
 def test_only_the_best_days_are_read(spark, sf001, tmp_path):
     visits = spark.read.parquet(f"{sf001}/web_sessions.parquet").where("date < '20160911'")
     table = replace_table_as(spark, unique_name("by_day"), visits, str(tmp_path / "t"), partition_cols=["date"])

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck
 from tidewater.plans import taxi as t
 from tidewater.sources.warehouse import unique_name
 
@@ -12,6 +12,7 @@ EXACT = [
     ("taxi_integrity_summary", t.TAXI_INTEGRITY_SUMMARY_SQL),
     ("taxi_payment_type_counts", t.TAXI_PAYMENT_TYPE_COUNTS_SQL),
     ("taxi_monthly_revenue", t.TAXI_MONTHLY_REVENUE_SQL),
+    ("taxi_tips", t.TAXI_TIPS_SQL),
 ]
 
 
@@ -35,3 +36,11 @@ def test_append_keeps_rows_and_quarantines(spark):
     table, _ = t.load_trips(spark, src.limit(1), name, os.path.join(root, "t"), os.path.join(root, "q"))
     assert table.count() == 2
     assert dict(table.dtypes)["pickup_datetime"] == "timestamp_ntz"
+
+
+def test_columns_and_their_filled_rows(spark, odd_dir):
+    filled = duck(odd_dir, "SELECT count(COLUMNS(*)) FROM taxi_trips").iloc[0].tolist()
+    n = duck(odd_dir, "SELECT count(*) FROM taxi_trips").iloc[0, 0]
+    got = t.taxi_columns(spark, odd_dir).orderBy("position").collect()
+    assert [(r.non_null, r.n_rows) for r in got] == [(x, n) for x in filled]
+    assert [(r.column, r.type) for r in got[:2]] == [("vendor_id", "string"), ("pickup_datetime", "timestamp_ntz")]

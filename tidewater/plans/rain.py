@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import bounded_broadcast
+from tidewater.operators.profiling import arg_max_row
 from tidewater.session import fresh_dir
+from tidewater.sources.files import scan_partition
 from tidewater.sources.tables import read_table, scan_shards
 from tidewater.sources.warehouse import expire_partitions, replace_table_as, unique_name
 
@@ -78,6 +80,16 @@ def station_rain_by_day(spark: SparkSession, sf_dir: str, station_name: str | No
             .orderBy(F.desc("date")))
 
 
+def stations_on_rainiest_day(spark: SparkSession, sf_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """What each station measured on the retained day with most readings of rain (the earliest
+    of several). Only that day's partition is read for it."""
+    name = unique_name("rain_days")
+    days = build_rain_table(spark, sf_dir, today=today, name=name).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+    top = arg_max_row(days, "n", ["date"]).first()
+    return (scan_partition(spark, name, "date", top["date"] if top else None).groupBy("date", "station_name")
+            .agg(F.count(F.lit(1)).alias("n_readings"), F.max("prcp").alias("max_prcp")))
+
+
 # DuckDB SQL stating what the exact jobs of this module return; the tests compare with it.
 RAIN_DAYS_PARTITIONED_LOAD_SQL = """
 WITH d AS (
@@ -89,3 +101,9 @@ n AS (SELECT usaf, min(name) AS station_name FROM gsod_stations GROUP BY usaf)
 SELECT d.date, n.station_name, d.prcp FROM d LEFT JOIN n ON d.stn = n.usaf
 WHERE DATE '2024-12-31' - d.date < 60
 """
+
+STATIONS_ON_RAINIEST_DAY_SQL = f"""
+WITH r AS ({RAIN_DAYS_PARTITIONED_LOAD_SQL})
+SELECT date, station_name, count(*) AS n_readings, max(prcp) AS max_prcp FROM r
+WHERE date = (SELECT date FROM r GROUP BY date ORDER BY count(*) DESC, date LIMIT 1) GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table
+from tidewater.sources.warehouse import read_as_of
 from tidewater.streaming import sensors as S
 
 # A moment inside the readings' two days, for the as-of read.
@@ -73,7 +74,7 @@ def lane_speeds_as_of(spark: SparkSession, sf_dir: str, as_of: dt.datetime = DEF
     """The average-speeds table as it stood at ``as_of``: a window row exists from the
     moment its window ended."""
     table = average_speeds_table(spark, sf_dir)
-    return table.where(F.col("window_end") <= F.lit(as_of)).select("window_start", "window_end", "sensorId", "speed")
+    return read_as_of(table, "window_end", as_of).select("window_start", "window_end", "sensorId", "speed")
 
 
 def congestion_episodes(readings: DataFrame, slow: float = 45) -> DataFrame:

@@ -8,12 +8,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import map_values
+from tidewater.functions.nested import array_at, make_struct
+from tidewater.operators.cleaning import dedupe
 from tidewater.operators.joins import join_null_safe, materialize
 from tidewater.plans.sessions import sessions
 from tidewater.session import fresh_dir
 from tidewater.sources.warehouse import replace_table_as, unique_name
 
 CHECKOUT = ["Shopping Cart", "Checkout Your Information", "Payment Method", "Checkout Confirmation"]
+# Page layout per kind of device.
+LAYOUTS = {"desktop": "wide", "tablet": "narrow", "mobile": "narrow"}
 
 
 def _once(visits: DataFrame, *columns: Column) -> DataFrame:
@@ -55,6 +60,20 @@ def first_touch_revenue(spark: SparkSession, folder: str) -> DataFrame:
         (F.coalesce("brought", F.lit(0)) / 1_000_000).alias("first_touch_revenue"), (F.col("own") / 1_000_000).alias("session_revenue"))
 
 
+def visitor_profiles(spark: SparkSession, folder: str, layouts: dict[str, str] = LAYOUTS) -> DataFrame:
+    """How each visitor was last seen, to greet them on their return: the layout that suits
+    their device (NULL for an unknown one), their place, and the pages by which they came and
+    left. Of sessions that began at one moment the one with the largest ``visitId`` counts."""
+    pages = F.array_sort(F.transform("hits", lambda h: F.struct(h["hitNumber"], F.coalesce(h["page"]["pagePath"], F.lit("")).alias("path"))))
+    seen = sessions(spark, folder).select(
+        "fullVisitorId", (-F.col("visitStartTime")).alias("age"), (-F.col("visitId")).alias("visit"),
+        F.timestamp_seconds("visitStartTime").alias("last_seen"), map_values("device.deviceCategory", layouts).alias("layout"),
+        make_struct(country="geoNetwork.country", city="geoNetwork.city").alias("place"), F.coalesce(F.size("hits"), F.lit(0)).alias("n_hits"),
+        array_at(pages, 0)["path"].alias("entry_page"), array_at(pages, F.size("hits") - 1)["path"].alias("exit_page"))
+    order = [c for c in seen.columns if c != "fullVisitorId"]
+    return dedupe(seen, ["fullVisitorId"], order).drop("age", "visit")
+
+
 def products_of_best_days(visits: DataFrame, days: int = 10) -> DataFrame:
     """What was seen and ordered on the days of a table, partitioned by ``date``, that sold
     most. The join to those few days prunes the partitions that are read for the products."""
@@ -109,3 +128,16 @@ h AS (SELECT date, r, unnest(hits) AS h FROM s JOIN d USING (date)), p AS (SELEC
 SELECT date, p.v2ProductName AS v2ProductName, count(*) AS n_seen, sum(coalesce(p.productQuantity, 0))::BIGINT AS units, any_value(r) / 1e6 AS day_revenue
 FROM p GROUP BY 1, 2
 """
+
+# The fields of ``place`` are columns of their own here.
+VISITOR_PROFILES_SQL = """
+WITH s AS (
+  SELECT fullVisitorId, visitStartTime, visitId, make_timestamp(visitStartTime * 1000000) AS last_seen,
+    CASE device.deviceCategory WHEN 'desktop' THEN 'wide' WHEN 'tablet' THEN 'narrow' WHEN 'mobile' THEN 'narrow' END AS layout,
+    geoNetwork.country AS country, geoNetwork.city AS city, coalesce(len(hits), 0) AS n_hits,
+    list_sort(list_transform(hits, lambda h: {'n': h.hitNumber, 'path': coalesce(h.page.pagePath, '')})) AS pages
+  FROM web_sessions)
+SELECT fullVisitorId, last_seen, layout, n_hits, pages[1].path AS entry_page, pages[len(pages)].path AS exit_page, country, city
+FROM s QUALIFY row_number() OVER (PARTITION BY fullVisitorId ORDER BY visitStartTime DESC, visitId DESC,
+  layout NULLS FIRST, country NULLS FIRST, city NULLS FIRST, n_hits, entry_page NULLS FIRST, exit_page NULLS FIRST) = 1
+"""
