@@ -3,9 +3,10 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, rows_of
 from tidewater.plans import sensors as p
 from tidewater.streaming import sensors as S
 
@@ -116,3 +117,17 @@ def test_a_copy_from_hours_later_gives_no_second_row(spark, tmp_path):
     deliver("b", ("m1", 12, 99), ("m3", 12, 52), ("m3", 13, 98))
     got = sorted((r.message_id, r.speed) for r in S.readings(spark, str(tmp_path / "parsed")).collect())
     assert got == [("m1", 50.0), ("m2", 51.0), ("m3", 52.0)]
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, odd_dir, tmp_path_factory):
+    """The odd messages as a folder of four files."""
+    folder = str(tmp_path_factory.mktemp("many-files"))
+    spark.read.parquet(f"{odd_dir}/sensor_messages.parquet").repartition(4).write.parquet(f"{folder}/sensor_messages.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", ["parse_sensor_messages"])
+def test_a_table_of_many_files_gives_the_rows_of_one_file(spark, odd_dir, many_files, job):
+    got, want = (getattr(p, job)(spark, d).toPandas() for d in (many_files, odd_dir))
+    assert len(got) and rows_of(got) == rows_of(want)

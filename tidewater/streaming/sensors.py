@@ -41,11 +41,13 @@ def window_spec(minutes: float = 60, speedup: float = 60) -> tuple[str, str]:
 
 def read_message_stream(spark: SparkSession, folder: str, name: str = "sensor_messages",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw messages of the Parquet files named ``name`` in ``folder`` as a stream."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
+    """Raw messages of the Parquet table ``name`` in ``folder`` as a stream; the table is a
+    single file or a folder of files."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Streams read a plain path only if it is a folder, but a pattern's matches may be files too.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def first_copies_batch(messages: DataFrame) -> DataFrame:
