@@ -128,7 +128,7 @@ def many_files(spark, odd_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", ["parse_sensor_messages", "lane_speed_sliding_avg", "lane_speed_event_time_avg", "latest_lane_speeds",
-                                 "lane_speeds_as_of"])
+                                 "lane_speeds_as_of", "lane_congestion_episodes"])
 def test_a_table_of_many_files_gives_the_rows_of_one_file(spark, odd_dir, many_files, job):
     got, want = (getattr(p, job)(spark, d).toPandas() for d in (many_files, odd_dir))
     assert len(got) and rows_of(got) == rows_of(want)
