@@ -87,3 +87,14 @@ def test_boosting_learns_and_does_not_depend_on_blocks(table, monkeypatch):
     again, tests_again, splits_again = boost(split, FEATURES, candidates, "y", "fold", "id", K)
     assert again == [pytest.approx(s) for s in scores] and (splits == splits_again).all()
     assert tests_again[0]["accuracy"] == tests[0]["accuracy"]
+
+
+def test_features_with_few_combined_values_are_counted_once():
+    r = np.random.default_rng(4)
+    sizes = [2, 2, 3, 10, 200, 90]
+    codes = np.stack([r.integers(0, n, 5000) for n in sizes]).astype(np.uint8)
+    bins = T.Bins([np.arange(n - 1.0) for n in sizes])
+    joint, spread = T._joined(codes, bins)
+    assert len(joint) == 3  # the four small features are one
+    counts = sum(np.bincount(group, minlength=len(spread)) for group in joint) @ spread
+    assert (counts == np.concatenate([np.bincount(c, minlength=n) for c, n in zip(codes, sizes)])).all()
