@@ -12,7 +12,7 @@ from tidewater.llm.decontamination import edits_to_fit, find_leaks
 from tidewater.llm.line_templates import drop_template_lines
 from tidewater.llm.mixing import mix_to_weights, word_targets
 from tidewater.llm.near_dups import drop_near_duplicates, near_duplicates
-from tidewater.llm.personal_data import find_personal_data
+from tidewater.llm.personal_data import find_personal_data, fit_candidates
 from tidewater.llm.repeats import remove_repeats, repeated_starts
 from tidewater.llm.sharding import shard_by_size
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
@@ -273,3 +273,12 @@ def test_empty_tables_give_empty_results(spark, docs):
         assert out.count() == 0
     assert find_leaks(docs, items).where("size(leaks) > 0").count() == 0
     assert {row.score for row in score_toxicity(docs, fit_toxicity(docs, labels)).collect()} == {0.5}
+
+
+def test_personal_data_learns_from_every_text(spark):
+    # Made-up tokens and keys: one candidate in each of 12,060 texts.
+    rows = [(i, f"see {'y' * 20}{i:x} there", "a") for i in range(12_000)]
+    rows += [(i, f'secret = "{i:x}{"deadbeef" * 4}"', "a") for i in range(12_000, 12_060)]
+    model, threshold = fit_candidates(frame(spark, rows))
+    assert threshold <= 1
+    assert model.trees[0][0].sums[0, 2] == pytest.approx(12_060 * 2 / 3, rel=0.05)  # a third sets the threshold

@@ -3,8 +3,8 @@
 Emails, IP addresses, card numbers and phone numbers that pass their format rules are
 always reported. Generators with high recall also propose long tokens and other long
 numbers; gradient-boosted trees over the candidate's format and surroundings score them,
-and a threshold calibrated on held-out candidates decides. The trees learn from a bounded
-sample, with the rules' own finds and values assigned to secret-sounding names as examples.
+and a threshold calibrated on held-out candidates decides. The trees learn from the candidates
+of all texts, with the rules' own finds and values assigned to secret-sounding names as examples.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import without
+from tidewater.llm.common import stored, without
+from tidewater.operators.trees import Boosted, Model, fit_boosted
 
 KINDS = ("email", "ip", "card", "phone", "secret", "number")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -29,6 +30,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}")
 NAMED = re.compile(r"(?i)(?:token|secret|password|passwd|pwd|key)[\"'\x20:=]{1,6}$")
 DIGITS = re.compile(r"[^0-9]")
+FEATURES = ["length", "digits", "upper", "different", "changes", "signs", "dots", "plus", "at", "hex", "quote_before",
+            "assigned", "quote_after", "inside_word"]
+TREES = Boosted(n_trees=30, depth=3, least=10, rate=0.3)
 
 
 def _luhn(digits: str) -> bool:
@@ -79,77 +83,29 @@ def features(text: str, start: int, end: int) -> list[float]:
             after in ("'", '"'), before[-1:].isalnum() or after.isalnum()]
 
 
-def _grow(x: np.ndarray, g: np.ndarray, h: np.ndarray, depth: int):
-    """A regression tree on gradients: (feature, cut, left, right) or a leaf value."""
-    leaf = float(g.sum() / (h.sum() + 1.0))
-    best = (1e-3, None, None)
-    if depth and len(g) >= 20:
-        base = g.sum() ** 2 / (h.sum() + 1.0)
-        for f in range(x.shape[1]):
-            order = np.argsort(x[:, f], kind="stable")
-            v, gl, hl = x[order, f], np.cumsum(g[order])[:-1], np.cumsum(h[order])[:-1]
-            gain = gl ** 2 / (hl + 1.0) + (g.sum() - gl) ** 2 / (h.sum() - hl + 1.0) - base
-            gain[v[1:] == v[:-1]] = 0
-            at = int(gain.argmax())
-            if gain[at] > best[0]:
-                best = (gain[at], f, (v[at] + v[at + 1]) / 2)
-    if best[1] is None:
-        return leaf
-    left = x[:, best[1]] <= best[2]
-    return best[1], best[2], _grow(x[left], g[left], h[left], depth - 1), _grow(x[~left], g[~left], h[~left], depth - 1)
-
-
-def _value(tree, x: np.ndarray) -> np.ndarray:
-    if isinstance(tree, float):
-        return np.full(len(x), tree)
-    return np.where(x[:, tree[0]] <= tree[1], _value(tree[2], x), _value(tree[3], x))
-
-
-def predict(trees: list, x: np.ndarray, rate: float = 0.3) -> np.ndarray:
-    total = sum((rate * _value(t, x) for t in trees), np.zeros(len(x)))
-    return 1 / (1 + np.exp(-total))
-
-
-def boost(x: np.ndarray, y: np.ndarray, n_trees: int = 30, depth: int = 3) -> list:
-    """Gradient-boosted trees for a 0/1 label, by logistic loss."""
-    trees: list = []
-    for _ in range(n_trees if len(y) else 0):
-        p = predict(trees, x)
-        trees.append(_grow(x, y - p, p * (1 - p), depth))
-    return trees
-
-
-def fit_candidates(df: DataFrame, text: str = "text", max_texts: int = 5_000, max_rows: int = 20_000,
-                   precision: float = 0.95) -> tuple[list, float]:
+def fit_candidates(df: DataFrame, text: str = "text", precision: float = 0.95) -> tuple[Model | None, float]:
     """Trees and the lowest threshold that keeps ``precision`` on held-out candidates.
 
-    At most about ``max_texts`` texts and ``max_rows`` of their candidates are used.
+    All candidates of all texts count: two thirds for the trees, one third for the threshold.
     Without examples the threshold is above 1, so nothing is added to the rules' finds.
     """
     def examples(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            rows = [(features(t, a, b), float(sure or bool(NAMED.search(t[max(a - 20, 0):a]))))
-                    for t in part["text"] for a, b, _, sure in candidates(t)]
-            yield pd.DataFrame(rows, columns=["x", "y"])
+            rows = [(*features(t, a, b), float(sure or bool(NAMED.search(t[max(a - 20, 0):a]))), h ^ a)
+                    for t, h in zip(part["text"], part["h"]) for a, b, _, sure in candidates(t)]
+            yield pd.DataFrame(rows, columns=[*FEATURES, "y", "key"])
 
     texts = df.select(F.col(text).alias("text")).where("text is not null").withColumn("h", F.xxhash64("text"))
-    step = max(1, texts.count() // max_texts)
-    found = (texts.where(F.pmod("h", F.lit(step)) == 0).select("text").mapInPandas(examples, "x array<double>, y double")
-             .withColumn("h", F.xxhash64("x", "y")).orderBy("h", "x", "y").limit(max_rows).toPandas())
-    if found["y"].nunique() < 2:
-        return [], 2.0
-    x, y = np.array(found["x"].tolist(), float), found["y"].to_numpy(float)
-    held = np.arange(len(y)) % 3 == 0
-    trees = boost(x[~held], y[~held])
-    score, truth = predict(trees, x[held]), y[held]
-    order = np.argsort(-score, kind="stable")
-    right = np.cumsum(truth[order]) / np.arange(1, len(order) + 1)
-    last = np.append(np.diff(score[order]) != 0, True)
-    good = np.flatnonzero(last & (right >= precision))
-    return trees, float(max(score[order][good[-1]], 0.5)) if len(good) else 2.0
-
-
-def find_personal_data(df: DataFrame, text: str = "text", model: tuple[list, float] | None = None) -> DataFrame:
+    found = stored(texts.mapInPandas(examples, ", ".join(f"{f} float" for f in FEATURES) + ", y float, key long"), "candidates")
+    if found.agg(F.count_distinct("y")).first()[0] < 2:
+        return None, 2.0
+    model, counts = fit_boosted(found.withColumn("fold", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(3))), FEATURES, TREES, "y", "fold", "key")
+    from_here = counts[:, ::-1].cumsum(1)[:, ::-1]
+    good = np.flatnonzero((counts.sum(0) > 0) & (from_here[1] >= precision * from_here.sum(0)))
+    return model, max(float(good[0]) / counts.shape[1], 0.5) if len(good) else 2.0
+
+
+def find_personal_data(df: DataFrame, text: str = "text", model: tuple[Model | None, float] | None = None) -> DataFrame:
     """Every row with ``spans``: an array of {kind, start, end, certain} over its whole
     text, in code points, end exclusive, by start and then kind.
 
@@ -167,7 +123,7 @@ def find_personal_data(df: DataFrame, text: str = "text", model: tuple[list, flo
             found = [candidates(t) if t else [] for t in texts]
             open_ = [(i, s) for i, spans in enumerate(found) for s in spans if not s[3]]
             if open_ and trees:
-                score = predict(trees, np.array([features(texts.iloc[i], s[0], s[1]) for i, s in open_], float))
+                score = trees.probability(np.array([features(texts.iloc[i], s[0], s[1]) for i, s in open_], np.float32))
                 taken = {(i, s) for (i, s), p in zip(open_, score) if p >= threshold}
             else:
                 taken = set()
