@@ -98,3 +98,23 @@ def test_features_with_few_combined_values_are_counted_once():
     assert len(joint) == 3  # the four small features are one
     counts = sum(np.bincount(group, minlength=len(spread)) for group in joint) @ spread
     assert (counts == np.concatenate([np.bincount(c, minlength=n) for c, n in zip(codes, sizes)])).all()
+
+
+def test_a_small_table_is_one_block_however_it_is_dealt_out(spark, table, monkeypatch):
+    def fit(parts):
+        repartition = type(table).repartition
+        with monkeypatch.context() as m:
+            m.setattr(type(table), "repartition", lambda self, n, *columns: repartition(self, max(n, parts), *columns))
+            before = spark.sparkContext.statusTracker().getJobIdsForGroup("boosted")
+            spark.sparkContext.setJobGroup("boosted", "one model")
+            model, counts = T.fit_boosted(table, FEATURES, Boosted(12, 3, 3, 0.3), "y", "fold", "id")
+            jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosted")) - len(before)
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return model, counts, jobs
+    (one, counts, jobs), (other, counts_again, _) = fit(1), fit(30)
+    assert jobs < 12  # not one for each tree, let alone each level
+    x = np.array([[a, b, c] for a in range(10) for b in (0.2, 0.7) for c in (0, 1)], float)
+    assert other.probability(x) == pytest.approx(one.probability(x)) and (counts == counts_again).all()
+    monkeypatch.setattr(T, "BLOCK_ROWS", 90)
+    together, counts_again, _ = fit(1)
+    assert together.probability(x) == pytest.approx(one.probability(x)) and (counts == counts_again).all()
