@@ -118,3 +118,20 @@ def test_a_small_table_is_one_block_however_it_is_dealt_out(spark, table, monkey
     monkeypatch.setattr(T, "BLOCK_ROWS", 90)
     together, counts_again, _ = fit(1)
     assert together.probability(x) == pytest.approx(one.probability(x)) and (counts == counts_again).all()
+
+
+@pytest.mark.parametrize("block_rows", [1 << 16, 90])
+def test_a_forest_to_keep_is_a_table_of_its_trees(table, rows, monkeypatch, block_rows):
+    monkeypatch.setattr(T, "BLOCK_ROWS", block_rows)
+    m = np.array(rows, float)
+    x, y = m[:, 1:4], m[:, 4]
+    one = T.grow_forest(table, FEATURES, Bagged(1, 30, 2, 0.0), "y", "id").first()
+    tree = recursive(x, y, 30, 2)
+    for row in x:
+        node = 0
+        while one.feature[node] >= 0:
+            node = one.left[node] + int(row[one.feature[node]] > one.threshold[node])
+        assert one.probability[node] == pytest.approx(tree(row))
+    assert one.n_samples[0] == len(rows)
+    many = T.grow_forest(table, FEATURES, Bagged(20, 30, 1, 0.7), "y", "id").collect()
+    assert sorted(r.tree for r in many) == list(range(20)) and len({tuple(r.threshold) for r in many}) > 1
