@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import stored, table
+from tidewater.llm.common import BATCH_SETTING, BATCH_SIZE, stored, table
 from tidewater.llm.decontamination import find_leaks
 from tidewater.llm.mixing import mix_to_weights
 from tidewater.llm.near_dups import drop_near_duplicates
@@ -29,8 +29,14 @@ def _packed(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(F.struct("*").alias("__doc"), *columns)
 
 
+def _in_small_batches(spark: SparkSession) -> None:
+    """Let the session send texts to Python in small batches, also while a caller writes a stage."""
+    spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model of the labelled ones scores below one half."""
+    _in_small_batches(spark)
     model = fit_toxicity(docs, table(spark, folder, "labels"))
     return score_toxicity(_packed(docs, "text"), model).where("score < 0.5").select("__doc.*")
 
@@ -42,6 +48,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any benchmark item, edited items included."""
+    _in_small_batches(spark)
     found = find_leaks(_packed(docs, "text"), table(spark, folder, "benchmark"))
     return found.where(F.size("leaks") == 0).select("__doc.*")
 
