@@ -135,3 +135,30 @@ def test_a_forest_to_keep_is_a_table_of_its_trees(table, rows, monkeypatch, bloc
     assert one.n_samples[0] == len(rows)
     many = T.grow_forest(table, FEATURES, Bagged(20, 30, 1, 0.7), "y", "id").collect()
     assert sorted(r.tree for r in many) == list(range(20)) and len({tuple(r.threshold) for r in many}) > 1
+
+
+@pytest.mark.parametrize("share", [0.0, 0.7])
+def test_equal_rows_are_grown_from_as_one(share):
+    rng = np.random.default_rng(5)
+    n = 4000
+    codes = rng.integers(0, 4, (3, n)).astype(np.uint8)
+    label = (codes.sum(0) + rng.integers(0, 4, n) > 6).astype(float)
+    bins, fold, key = T.Bins([np.arange(3.0)] * 3), rng.integers(0, K, n), rng.integers(0, 1 << 60, n).astype(np.uint64)
+    block = T.Block(codes, label, fold, key, np.ones(n), *T._joined(codes, bins))
+    cells = T.Cells.of_block(block, K)
+    assert cells.codes.shape[1] == 4 ** 3
+    drawn = cells.sums(block, T._draws(key, 2, share))
+    for held in range(K):
+        g = T.Growth(*(np.array([v]) for v in (held, 2, 6, share, 2)), 0.0, [np.arange(1)])
+        sample = T.Sample(cells.codes, cells.joint, list(drawn.sum(2) - drawn[:, :, held]), np.zeros(4 ** 3, int))
+        grown, by_row = T.Trees.roots(1), T._grow_alone(block, g, bins, 0)
+        T._grow_tree(block, g, bins, grown, 0, 0, sample)
+        assert all(np.array_equal(getattr(grown, a), getattr(by_row, a)) for a in ("feature", "cut", "left", "depth", "sums"))
+
+
+def test_rows_that_trees_cannot_tell_apart_take_the_room_of_one(spark):
+    table = spark.range(3000).selectExpr("id", "id % 5 AS a", "CAST(id % 3 AS DOUBLE) AS b", "id % 2 AS y", "CAST(id % 4 AS INT) AS fold")
+    blocks, _, n_blocks = T.bin_rows(table, ["a", "b"], "y", "fold", "id", copies=1, alike=True)
+    block, = blocks.collect()
+    assert (n_blocks, len(block.label), block.weight.sum()) == (1, 5 * 3 * 4, 3000)
+    blocks.unpersist()
