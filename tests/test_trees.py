@@ -162,3 +162,19 @@ def test_rows_that_trees_cannot_tell_apart_take_the_room_of_one(spark):
     block, = blocks.collect()
     assert (n_blocks, len(block.label), block.weight.sum()) == (1, 5 * 3 * 4, 3000)
     blocks.unpersist()
+
+
+def test_a_forest_read_back_scores_rows_and_features(spark, table, rows):
+    trees = T.grow_forest(table, FEATURES, Bagged(6, 4, 2, 0.7), "y", "id").cache()
+    forest = T.Forest(trees)
+
+    def walk(tree, row):
+        node = 0
+        while tree.feature[node] >= 0:
+            node = tree.left[node] + int(row[tree.feature[node]] > tree.threshold[node])
+        return tree.probability[node]
+    grown = trees.collect()
+    got = {r.id: r.probability for r in forest.score(table, FEATURES).collect()}
+    assert [got[row[0]] for row in rows] == pytest.approx([np.mean([walk(tree, row[1:4]) for tree in grown]) for row in rows])
+    shares = forest.importances(len(FEATURES))
+    assert shares.sum() == pytest.approx(1) and shares[2] < shares[:2].min()  # the label does not depend on c
