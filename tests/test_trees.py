@@ -178,3 +178,11 @@ def test_a_forest_read_back_scores_rows_and_features(spark, table, rows):
     assert [got[row[0]] for row in rows] == pytest.approx([np.mean([walk(tree, row[1:4]) for tree in grown]) for row in rows])
     shares = forest.importances(len(FEATURES))
     assert shares.sum() == pytest.approx(1) and shares[2] < shares[:2].min()  # the label does not depend on c
+
+
+def test_every_tree_counts_the_same_in_importances(spark):
+    schema = "tree int, feature array<int>, threshold array<double>, left array<int>, probability array<double>, n_samples array<double>"
+    stumps = [(0, [1, -1, -1], [0.5, None, None], [1, 1, 2], [0.5, 0.0, 1.0], [100.0, 50.0, 50.0]),
+              (1, [0, -1, -1], [0.5, None, None], [1, 1, 2], [0.5, 0.4, 0.6], [10.0, 5.0, 5.0]),
+              (2, [-1], [None], [0], [0.5], [10.0])]
+    assert T.Forest(spark.createDataFrame(stumps, schema)).importances(3).tolist() == [0.5, 0.5, 0.0]
