@@ -13,7 +13,7 @@ from tidewater.llm.line_templates import drop_template_lines
 from tidewater.llm.mixing import mix_to_weights, word_targets
 from tidewater.llm.near_dups import drop_near_duplicates, near_duplicates
 from tidewater.llm.personal_data import find_personal_data, fit_candidates
-from tidewater.llm.repeats import remove_repeats, repeated_starts
+from tidewater.llm.repeats import _rotations, remove_repeats, repeated_starts
 from tidewater.llm.sharding import shard_by_size
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -157,15 +157,26 @@ def test_edits_to_fit_counts_words():
     assert edits_to_fit(words, np.insert(np.where(words == 2, 99, words), 7, 55)) == 2
 
 
-@pytest.mark.parametrize("length", [1, 2, 3, 7])
+@pytest.mark.parametrize("length", [1, 2, 3, 7, 8, 9, 16, 40, 100])
 def test_repeated_starts_equal_counting(length):
     r = random.Random(length)
     text = bytes(r.choice(b"ab\xff") for _ in range(300)) + b"\xff"
+    text += text[50:200] + b"\xff" + b"a" * 120 + b"\xff"
     count = Counter((text * 2)[i:i + length] for i in range(len(text)))
     want = [count[(text * 2)[i:i + length]] > 1 for i in range(len(text))]
     assert repeated_starts(np.frombuffer(text, np.uint8), length).tolist() == want
 
 
+def test_sorting_settles_more_than_half_of_the_search():
+    r = random.Random(4)
+    text = bytes(r.choice(b"ab") for _ in range(200)) * 2 + bytes(r.choice(b"ab") for _ in range(200)) + b"\xff"
+    order, first, shared = _rotations(np.frombuffer(text, np.uint8), 100)
+    assert shared == 64
+    prefixes = [(text * 2)[i:i + shared] for i in order]
+    assert prefixes == sorted(prefixes)
+    assert first.tolist() == [i for i, p in enumerate(prefixes) if not i or p != prefixes[i - 1]]
+
+
 @pytest.mark.parametrize("bucket_bytes", [1 << 20, 100])
 def test_repeats_equal_brute_force(spark, rows, bucket_bytes):
     r, length, count = random.Random(8), 60, Counter()

@@ -5,8 +5,9 @@ it, so equal windows always meet under the same hash, and neighbouring windows m
 share one: a run of them travels as one string. Runs whose hash occurs once hold nothing
 repeated, unless they repeat themselves. Equal runs are counted; where different runs meet, a Burrows-Wheeler transform
 of them is searched breadth first: intervals are extended backwards, which yields the
-common prefixes of neighbouring suffixes by increasing length, and the search stops at
-``length``. Suffixes whose prefix is still open then are the repeated ones.
+common prefixes of neighbouring suffixes by increasing length, from the length that sorting
+the suffixes has settled up to ``length``. Suffixes whose prefix is still open then are the
+repeated ones.
 
 A passage that very many texts share in different surroundings gives one run per text, all
 under one hash. Where such runs outgrow a search, their windows are counted by Spark instead.
@@ -30,6 +31,7 @@ from tidewater.operators.joins import bounded_broadcast
 SHORT = 40
 SENTINEL = 0xFF  # never occurs in UTF-8
 BUCKET_BYTES = 1 << 20
+SEARCH_BYTES = 1 << 17  # of one search, unless one hash has more; its arrays then fit a core's cache
 OUTPUTS = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
@@ -74,33 +76,45 @@ def window_runs(texts: list[bytes], length: int) -> pd.DataFrame:
                          "least": least[new].view(np.int64), "content": content.view(np.int64), "own": own})
 
 
-def _rotations(text: np.ndarray, length: int) -> np.ndarray:
-    """Positions of a cyclic text in the order of the first ``length`` bytes or more."""
-    key, width = np.zeros(len(text), np.uint64), 8
+def _rotations(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Positions of a cyclic text in the order of the first ``length`` bytes or more; where in
+    that order groups begin that share a shorter prefix; and how long that prefix is."""
+    n, key, width = len(text), np.zeros(len(text), np.uint64), 8
     for j in range(width):
         key = key << np.uint64(8) | np.roll(text, -j)
-    while True:
-        order = np.argsort(key)
-        if width >= length:
-            return order
-        rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(np.concatenate([[False], key[order][1:] != key[order][:-1]]), dtype=np.uint64)
-        key = rank << np.uint64(32) | np.roll(rank, -width)
+    order = np.argsort(key)
+    key = key[order]
+    new = np.concatenate([[True], key[1:] != key[:-1]])
+    first, shared = np.zeros(1, np.int64), 0
+    while width < length:
+        first, shared = np.flatnonzero(new), width
+        rank = np.empty(n, np.uint64)
+        rank[order] = np.repeat(first, np.diff(first, append=n))
+        # Rotations that are alone in their group have their place already.
+        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+        some = order[tied]
+        key = rank[some] << np.uint64(32) | rank[(some + width) % n]
+        by = np.argsort(key)
+        order[tied], key = some[by], key[by]
+        new[tied[1:]] |= key[1:] != key[:-1]
         width *= 2
+    return order, first, shared
 
 
 def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
     """For each position of a cyclic text, whether its ``length`` bytes also start elsewhere."""
     n = len(text)
-    order = _rotations(text, length)
+    order, low, shared = _rotations(text, length)
     last = text[order - 1]
     # Where each rotation goes when the byte before it is put in front.
     forward = np.empty(n, np.int64)
     forward[np.argsort(last, kind="stable")] = np.arange(n)
-    common = np.full(n + 1, -1, np.int16)
-    common[0] = common[n] = 0
-    low, high = np.zeros(1, np.int64), np.full(1, n - 1)
-    for prefix in range(length):
+    # Whether neighbours in the order differ within the prefix searched so far. The search
+    # goes on from the groups that sorting has told apart.
+    apart = np.zeros(n + 1, bool)
+    apart[low] = apart[n] = True
+    high = np.append(low[1:], n) - 1
+    for _ in range(shared, length):
         size = high - low + 1
         owner = np.repeat(np.arange(len(low)), size)
         at = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
@@ -109,13 +123,13 @@ def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
         to, group = to[by], owner[by] << 8 | byte[by]
         new = np.concatenate([[True], group[1:] != group[:-1]])
         low, high = to[new], to[np.append(new[1:], True)]
-        open_ = common[high + 1] < 0
+        open_ = ~apart[high + 1]
         low, high = low[open_], high[open_]
-        common[high + 1] = prefix
+        apart[high + 1] = True
         if not len(low):
             break
     out = np.zeros(n, bool)
-    out[order] = (common[:-1] < 0) | (common[1:] < 0)
+    out[order] = ~apart[:-1] | ~apart[1:]
     return out
 
 
@@ -166,8 +180,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     ``kept_sha256`` (of the UTF-8 bytes left), judged on the whole input.
 
     Matches never cross texts. A null text counts as empty; repeated rows repeat each
-    other. Input columns named like the new ones are replaced. One search takes about
-    ``bucket_bytes``.
+    other. Input columns named like the new ones are replaced. The searches of one task take
+    about ``bucket_bytes``, and so does the largest single one.
     """
     rows = without(df, OUTPUTS).withColumn("__row", F.xxhash64(key, text))
 
@@ -207,8 +221,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     # A few others may pass the filter: counting suits any hash whose strings all come along.
     crowded = HashFilter(sizes.where(F.col("size") > bucket_bytes).select("least")).may_hold("least")
     size = sizes.agg(F.coalesce(F.sum(F.when(F.col("size") <= bucket_bytes, F.col("size"))), F.lit(0))).first()[0]
-    buckets = max(1, -(-size // bucket_bytes))
-    again = (strings.where(~crowded).withColumn("b", F.pmod(F.xxhash64("least"), F.lit(buckets))).repartition(buckets, "b")
+    tasks, searches = (max(1, -(-size // most)) for most in (bucket_bytes, min(bucket_bytes, SEARCH_BYTES)))
+    again = (strings.where(~crowded).withColumn("b", F.pmod(F.xxhash64("least"), F.lit(searches))).repartition(tasks, "b")
              .groupBy("b").applyInPandas(_search(length), "least long, content long, skip int, m int"))
     again = again.union(_counted(strings.where(crowded), length))
     partly = met.join(stored(again, "repeated-parts"), ["least", "content"]).select(
