@@ -41,3 +41,14 @@ def test_few_or_no_rows(spark):
     assert [tuple(x) for x in hard_negatives(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 2, 6, 3)]
     assert hard_negatives(df.limit(0), F.lit(True)).count() == 0
     assert hard_negatives(df, F.col("vec_id") == 2).count() == 0
+
+
+def test_matches_of_one_cluster_leave_the_others_alone():
+    r = np.random.default_rng(2)
+    matrix = np.repeat([[100.0, 0.0], [-100.0, 0.0]], 64, axis=0) + r.integers(-5, 5, (128, 2))
+    n, none = len(matrix), np.full((len(matrix), 1), np.inf)
+    walk = module._Walk(np.arange(n), np.zeros(n, np.int64), matrix, np.ones((n, 1)), none, 3, True)
+    walk.meet(np.arange(200, 210), np.zeros(10, np.int64), matrix[:10])
+    assert len(walk.clusters) == len(walk.found) == 2
+    assert sorted(len(band) for band, _, _ in walk.found) == [0, 64 * 3]
+    assert len(walk.results()) == 64 * 3

op13_shared_list_negatives: sort only the matches of the cluster at hand

Symptom: Python time grows much faster than the number of anchors.
Evidence: On a 0.11 GB table of 410,000 vectors the scan for negatives takes 1,091 of 1,302 task seconds. Each step of one cluster sorted the matches of all anchors of the block again, and each score was compared with every band, label and id.
Fix: Matches are kept and sorted per cluster, and only scores that reach an anchor's lowest floor are looked at further.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 128 -> 137 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.05 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5920 -> 351 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.48 GB, longest task 429 -> 9 s, peak JVM execution memory of a task 86 -> 86 MB; with hot keys, at 0.6 GB of input CPU 125 -> 124 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.04 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -77,22 +77,25 @@ class _Walk:
 
     def forget(self) -> None:
         """Drop the matches, but keep what they proved about the scores needed."""
-        self.found = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+        self.found = [(np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))] * len(self.clusters)
 
-    def _keep(self, new: list[tuple]) -> None:
-        band, score, ids = (np.concatenate(x) for x in zip(self.found, *new))
+    def _keep(self, cluster: int, new: list[tuple]) -> None:
+        """Add matches of one cluster's members; only that cluster's are sorted again."""
+        if not any(len(band) for band, _, _ in new):
+            return
+        band, score, ids = (np.concatenate(x) for x in zip(self.found[cluster], *new))
         order = np.lexsort((ids, -score, band))
         band, score, ids = band[order], score[order], ids[order]
         rank = np.arange(len(band)) - np.searchsorted(band, band)
         last = rank == self.k - 1
         self.floor.flat[band[last]] = np.maximum(self.floor.flat[band[last]], score[last])
         best = rank < self.k
-        self.found = band[best], score[best], ids[best]
+        self.found[cluster] = band[best], score[best], ids[best]
 
     def meet(self, ids: np.ndarray, labels: np.ndarray, matrix: np.ndarray) -> None:
         norm, unit = _units(matrix)
         bands = self.floor.shape[1]
-        for a, z, centre, widest in self.clusters:
+        for cluster, (a, z, centre, widest) in enumerate(self.clusters):
             # The small surplus covers rounding.
             bound = norm * (np.cos(np.maximum(_angles(unit, centre) - widest, 0)) + 1e-6)
             shared, at, step = np.argsort(-bound, kind="stable"), 0, 256
@@ -103,16 +106,20 @@ class _Walk:
                     break
                 part = shared[at:at + step]
                 score = self.matrix[going] @ matrix[part].T
-                fits = ((self.labels[going, None] == labels[part]) == self.same) & (self.ids[going, None] != ids[part])
+                # Few scores reach an anchor's lowest floor; labels, ids and bands are looked up for those only.
+                i, j = np.nonzero(score >= self.floor[going].min(1)[:, None])
+                score, i, j = score[i, j], going[i], part[j]
+                fits = ((self.labels[i] == labels[j]) == self.same) & (self.ids[i] != ids[j])
+                score, i, j = score[fits], i[fits], j[fits]
                 new = []
                 for band in range(bands):
-                    i, j = np.nonzero(fits & (score >= self.floor[going, band, None]) & (score <= self.high[going, band, None]))
-                    new.append((going[i] * bands + band, score[i, j], ids[part[j]]))
-                self._keep(new)
+                    inside = (score >= self.floor[i, band]) & (score <= self.high[i, band])
+                    new.append((i[inside] * bands + band, score[inside], ids[j[inside]]))
+                self._keep(cluster, new)
                 at, step = at + step, min(2 * step, 4096)
 
     def results(self) -> pd.DataFrame:
-        band, score, ids = self.found
+        band, score, ids = (np.concatenate(x) for x in zip(*self.found))
         anchor, band = np.divmod(band, self.floor.shape[1])
         return pd.DataFrame({"anchor_id": self.ids[anchor], "band": band.astype(np.int32), "id": ids, "score": score.astype(np.int64)})
 
