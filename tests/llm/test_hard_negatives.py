@@ -52,3 +52,15 @@ def test_matches_of_one_cluster_leave_the_others_alone():
     assert len(walk.clusters) == len(walk.found) == 2
     assert sorted(len(band) for band, _, _ in walk.found) == [0, 64 * 3]
     assert len(walk.results()) == 64 * 3
+
+
+def test_rows_are_derived_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(v):
+        seen.add(1)
+        return v
+    df = spark.createDataFrame([(i, [i % 7, i % 5, 1], i % 3) for i in range(50)], "vec_id long, vector array<long>, label int")
+    df = df.withColumn("vector", F.udf(counted, "array<long>").asNondeterministic()("vector"))
+    assert hard_negatives(df, F.col("vec_id") % 10 == 0).count()
+    assert seen.value == 50

op13_shared_list_negatives: derive the vectors once

Symptom: JVM time is several times what reading the vectors needs.
Evidence: Four stages each scan the input and turn every vector into whole numbers again: the row count, the anchors, and the scans for positives and for negatives.
Fix: The usable rows are stored once, and the four stages read them from there.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 128 -> 137 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.05 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5920 -> 351 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.48 GB, longest task 429 -> 9 s, peak JVM execution memory of a task 86 -> 86 MB; with hot keys, at 0.6 GB of input CPU 125 -> 124 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.04 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -186,7 +186,8 @@ def hard_negatives(rows: DataFrame, anchor: Column, positives: int = 5, negative
     """
     usable = rows.select(F.col(key).cast("long").alias("id"), F.col(label).alias("__label"), F.col(vector).cast("array<long>").alias("v"),
                          anchor.alias("anchor")).where("id is not null and __label is not null and v is not null and not exists(v, x -> x is null)")
-    usable = usable.select("id", F.xxhash64("__label").alias("label"), "v", "anchor")
+    # Four passes read these rows.
+    usable = stored(usable.select("id", F.xxhash64("__label").alias("label"), "v", "anchor"), "usable-vectors")
     n, width = usable.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     width, tasks = max(width, 1), max(rows.sparkSession.sparkContext.defaultParallelism, n // TASK_ROWS)
     anchors = stored(usable.where("anchor").groupBy("id").agg(F.min(F.struct("label", "v")).alias("row")).select("id", "row.*"), "anchors")
